@@ -24,20 +24,19 @@ HEADER_ID = "ID"
 DEFAULT_EXCLUDE_PREFIX = "BR"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines split into the fields the reports read.
+def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
+    """Lines split into the fields the reports read; empty lines are skipped
+    unless `skip_empty` is False.
 
-    Columns: line_no, line, n_fields, id, date_text, block, primary_type,
-    arrest_text, domestic_text. Field texts are unquoted; empty or absent
-    fields are NULL.
+    Columns: the input's columns, n_fields, id, date_text, block,
+    primary_type, arrest_text, domestic_text. Field texts are unquoted; empty
+    or absent fields are NULL.
     """
-    split = lines.where(F.col("line") != "").select(
-        "line_no", "line", csv_fields(F.col("line")).alias("_fields")
-    )
+    kept = lines.where(F.col("line") != "") if skip_empty else lines
+    split = kept.select("*", csv_fields(F.col("line")).alias("_fields"))
     fields = F.col("_fields")
     return split.select(
-        "line_no",
-        "line",
+        *lines.columns,
         F.size(fields).alias("n_fields"),
         csv_field(fields, 0).alias("id"),
         csv_field(fields, 2).alias("date_text"),

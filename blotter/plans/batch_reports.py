@@ -211,7 +211,11 @@ def summary_report(records: DataFrame, k: int = 10, offset: int = 0) -> DataFram
     Each section skips `offset` rows and keeps the next `k`; a short section
     keeps what it has. All sections come from one keyed count.
     """
-    rows = result_rows(staged(all_counts(records)))
+    return summary_from_results(result_rows(staged(all_counts(records))), k, offset)
+
+
+def summary_from_results(rows: DataFrame, k: int = 10, offset: int = 0) -> DataFrame:
+    """The summary report from `result_rows`; see `summary_report`."""
 
     def section(name: str, order: list[Column]) -> DataFrame:
         part = rows.where(F.col("result") == name).select(
