@@ -198,3 +198,24 @@ SELECT 'domestic', 1, 'domestic', CAST(n_true AS BIGINT),
 FROM flags
 """
 )
+
+# Lines of the four saved result files, numbered in file order.
+SAVED_RESULT_LINES_SQL = (
+    RECORDS_CTE
+    + f""", counts AS ({_ALL_COUNTS_BODY}),
+total AS (SELECT n AS total FROM counts WHERE dimension = 'total'),
+results AS (
+  SELECT dimension AS result, label, n,
+         CASE WHEN dimension = 'block' THEN {_half_up('n', 'total')} END AS pct
+  FROM counts, total WHERE dimension <> 'total')
+SELECT result,
+       row_number() OVER (PARTITION BY result ORDER BY
+         CASE WHEN result IN ('type', 'block') THEN -n ELSE 0 END, label ASC NULLS LAST) AS line_no,
+       '(' || CASE WHEN label IS NULL THEN 'None'
+                   WHEN contains(label, chr(39)) THEN '"' || label || '"'
+                   ELSE chr(39) || label || chr(39) END
+           || ', ' || CASE WHEN result = 'block' THEN CAST(pct AS VARCHAR) ELSE CAST(n AS VARCHAR) END
+           || ')' AS line
+FROM results
+"""
+)
