@@ -32,12 +32,13 @@ def _half_up(n: str, total: str, scale: int = 100, places: int = 2) -> str:
     )
 
 
-# Every line of the export split into fields; empty lines are not records.
-PARSED_LINES_CTE = f"""
+def parsed_lines_cte(table: str) -> str:
+    """CTEs `split`, `parsed` and `typed` over the non-empty lines of export `table`."""
+    return f"""
 split AS (
   SELECT line_no, line,
          regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
-  FROM incident_lines
+  FROM {table}
   WHERE line <> ''
 ),
 parsed AS (
@@ -59,6 +60,10 @@ typed AS (
   FROM parsed
 )"""
 
+
+# Every line of the export split into fields; empty lines are not records.
+PARSED_LINES_CTE = parsed_lines_cte("incident_lines")
+
 # Records of the historical reports: no header lines, no BR lines.
 RECORDS_CTE = f"""WITH {PARSED_LINES_CTE.strip()},
 records AS (
