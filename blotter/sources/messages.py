@@ -8,6 +8,8 @@ captured log, a folder fed by a publisher, or a live Kafka cluster.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,6 +28,17 @@ DATE_TOPIC = "year2k18"
 ROW_TOPIC = "block2k18P"
 TOPICS = (FLAG_TOPIC, TYPE_TOPIC, DATE_TOPIC, ROW_TOPIC)
 
+
+@dataclass(frozen=True)
+class TopicNames:
+    """Which topic carries which field: the domestic flag, the primary type,
+    the date text, and the whole record."""
+
+    flag: str = FLAG_TOPIC
+    type: str = TYPE_TOPIC
+    date: str = DATE_TOPIC
+    row: str = ROW_TOPIC
+
 MESSAGE_SCHEMA = StructType(
     [
         StructField("key", BinaryType(), True),
