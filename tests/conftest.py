@@ -12,10 +12,13 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    """A fresh folder for one test's outputs."""
+    return str(tmp_path)
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
