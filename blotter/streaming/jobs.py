@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -223,6 +224,37 @@ def latest_share(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+HISTORY_SCHEMA = StructType(
+    [
+        StructField("rank", IntegerType(), True),
+        StructField("label", StringType(), True),
+        StructField("n", LongType(), True),
+        StructField("batch_id", LongType(), True),
+        StructField("snapshot", StringType(), True),
+    ]
+)
+
+
+def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(snapshot, batch_id, rank, label, n): every snapshot as written after each micro-batch."""
+    history = read_if_present(
+        spark, f"{out_dir}/history", spark.read.schema(HISTORY_SCHEMA).parquet, HISTORY_SCHEMA
+    )
+    return history.select("snapshot", "batch_id", "rank", "label", "n")
+
+
+def snapshot_sequence(
+    spark: SparkSession, log_dir: str, out_dir: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Run both topic jobs over a message log folder, `files_per_batch` new files
+    per micro-batch, and return the snapshot each micro-batch left behind."""
+    messages = stream_message_log(spark, log_dir, max_files_per_trigger=files_per_batch)
+    queries = domestic_type_job(messages, out_dir, trigger=AVAILABLE_NOW)
+    queries += year_block_job(messages, out_dir, trigger=AVAILABLE_NOW)
+    await_all(queries)
+    return read_history(spark, out_dir)
+
+
 def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """(topic, label, n): every running total kept by `state_counts_job`."""
     return read_if_present(

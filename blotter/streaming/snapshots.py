@@ -100,10 +100,7 @@ class SnapshotSink:
                 .csv(self.snapshot_path(snap.name))
             )
             ranked = rows.select(
-                F.lit(snap.name).alias("snapshot"),
-                F.row_number().over(_window(snap)).cast("int").alias("rank"),
-                "label",
-                "n",
+                F.row_number().over(_window(snap)).cast("int").alias("rank"), "label", "n"
             )
             ranked.coalesce(1).write.mode("overwrite").parquet(
                 f"{self.out_dir}/history/batch_id={batch_id}/snapshot={snap.name}"
