@@ -15,33 +15,19 @@ from pyspark.sql import functions as F
 WALL_CLOCK_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 
 
-def wall_clock_parts(text: Column) -> Column:
-    """The number and AM/PM pieces of a date text, or NULL when its shape is wrong.
-
-    Kept as its own column so the text is split once, however many parts the
-    timestamp is built from.
-    """
-    return F.when(text.rlike(WALL_CLOCK_PATTERN), F.split(text, "[/ :]"))
-
-
-def wall_clock_from_parts(parts: Column) -> Column:
-    """timestamp_ntz from `wall_clock_parts`; NULL for impossible dates (02/30)."""
-    month, day, year, hour12, minute, second = (
-        F.get(parts, i).cast("int") for i in range(6)
-    )
-    hour = hour12 % 12 + F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
-    valid = hour12.between(1, 12) & (minute <= 59) & (second <= 59)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(
-            years=year, months=month, days=day, hours=hour, mins=minute, secs=second
-        ),
-    )
+# The same date as a datetime pattern, for Spark's CSV reader.
+WALL_CLOCK_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 
 def parse_wall_clock(text: Column) -> Column:
-    """`MM/dd/yyyy hh:mm:ss AM|PM` text as timestamp_ntz; NULL if unreadable or impossible."""
-    return wall_clock_from_parts(wall_clock_parts(text))
+    """`MM/dd/yyyy hh:mm:ss AM|PM` text as timestamp_ntz; NULL if unreadable or impossible.
+
+    The CSV reader parses `timestamp_ntz` without a time zone and gives NULL
+    for impossible dates such as 02/30; the shape test keeps it from reading
+    only the first token of a text holding a comma or quote.
+    """
+    parsed = F.from_csv(text, "t timestamp_ntz", {"timestampNTZFormat": WALL_CLOCK_FORMAT})
+    return F.when(text.rlike(WALL_CLOCK_PATTERN), parsed.getField("t"))
 
 
 def wall_clock_year(text: Column) -> Column:

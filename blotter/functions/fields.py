@@ -16,10 +16,40 @@ from pyspark.sql import functions as F
 CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*"|[^,]*+)'
 
 
+# Standard CSV reading of one line: double quotes, a doubled quote inside
+# quotes is one quote, blanks kept, empty fields NULL.
+CSV_LINE_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def csv_record(line: Column, width: int) -> Column:
+    """The first `width` fields of a CSV line as a struct `f0` .. `f<width-1>`.
+
+    Uses Spark's CSV reader on the column, which is the fastest built-in way
+    to split a line; absent fields are NULL and extra fields are ignored.
+    """
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    return F.from_csv(line, schema, CSV_LINE_OPTIONS)
+
+
+def record_field(record: Column, index: int) -> Column:
+    """Field `index` of a `csv_record` struct; empty or absent gives NULL."""
+    return F.nullif(record.getField(f"f{index}"), F.lit(""))
+
+
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its raw field texts (quotes still on).
 
-    The result's size is the number of fields on the line.
+    The result's size is the number of fields on the line, which the CSV
+    reader does not report.
     """
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 

@@ -17,11 +17,19 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import wall_clock_from_parts, wall_clock_parts
-from blotter.functions.fields import csv_field, csv_fields, exact_flag, not_false
+from blotter.functions.dates import parse_wall_clock
+from blotter.functions.fields import (
+    csv_fields,
+    csv_record,
+    exact_flag,
+    not_false,
+    record_field,
+)
 
 HEADER_ID = "ID"
 DEFAULT_EXCLUDE_PREFIX = "BR"
+# Fields 0 to 9 are all a record needs.
+RECORD_WIDTH = 10
 
 
 def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
@@ -30,20 +38,21 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
 
     Columns: the input's columns, n_fields, id, date_text, block,
     primary_type, arrest_text, domestic_text. Field texts are unquoted; empty
-    or absent fields are NULL.
+    or absent fields are NULL. `n_fields` costs a second split of the line
+    and is only computed when a caller uses it.
     """
     kept = lines.where(F.col("line") != "") if skip_empty else lines
-    split = kept.select("*", csv_fields(F.col("line")).alias("_fields"))
-    fields = F.col("_fields")
+    split = kept.select("*", csv_record(F.col("line"), RECORD_WIDTH).alias("_record"))
+    record = F.col("_record")
     return split.select(
         *lines.columns,
-        F.size(fields).alias("n_fields"),
-        csv_field(fields, 0).alias("id"),
-        csv_field(fields, 2).alias("date_text"),
-        csv_field(fields, 3).alias("block"),
-        csv_field(fields, 5).alias("primary_type"),
-        csv_field(fields, 8).alias("arrest_text"),
-        csv_field(fields, 9).alias("domestic_text"),
+        F.size(csv_fields(F.col("line"))).alias("n_fields"),
+        record_field(record, 0).alias("id"),
+        record_field(record, 2).alias("date_text"),
+        record_field(record, 3).alias("block"),
+        record_field(record, 5).alias("primary_type"),
+        record_field(record, 8).alias("arrest_text"),
+        record_field(record, 9).alias("domestic_text"),
     )
 
 
@@ -70,10 +79,9 @@ def has_prefix_line(line: Column, prefix: str | None) -> Column:
 
 def with_typed_fields(records: DataFrame) -> DataFrame:
     """Add occurred_at (timestamp_ntz), year, arrest, domestic and flagged."""
-    split = records.select("*", wall_clock_parts(F.col("date_text")).alias("_date_parts"))
-    occurred_at = wall_clock_from_parts(F.col("_date_parts"))
-    return split.select(
-        *records.columns,
+    occurred_at = parse_wall_clock(F.col("date_text"))
+    return records.select(
+        "*",
         occurred_at.alias("occurred_at"),
         F.year(occurred_at).alias("year"),
         exact_flag(F.col("arrest_text")).alias("arrest"),

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_wall_clock
-from blotter.functions.fields import clean_payload, csv_field, csv_fields, exact_flag, message_id
+from blotter.functions.fields import clean_payload, csv_record, exact_flag, message_id, record_field
 from blotter.functions.printed import printed_list
-from blotter.operators.records import is_header_line
+from blotter.operators.records import RECORD_WIDTH, is_header_line
 from blotter.session import run_folder, table_path
 from blotter.sources.exports import read_export_table
 from blotter.sources.messages import (
@@ -46,14 +46,14 @@ def fan_out(lines: DataFrame) -> DataFrame:
     One pass over the lines and no shuffle.
     """
     records = lines.where((F.col("line") != "") & ~is_header_line(F.col("line")))
-    split = records.select("line_no", csv_fields(F.col("line")).alias("_fields"))
-    fields = F.col("_fields")
+    split = records.select("line_no", csv_record(F.col("line"), RECORD_WIDTH).alias("_record"))
+    record = F.col("_record")
 
     def text(index: int) -> Column:
-        return F.coalesce(csv_field(fields, index), F.lit(""))
+        return F.coalesce(record_field(record, index), F.lit(""))
 
     row = F.to_json(
-        F.struct(*[csv_field(fields, i).alias(name) for name, i in ROW_FIELDS.items()]),
+        F.struct(*[record_field(record, i).alias(name) for name, i in ROW_FIELDS.items()]),
         {"ignoreNullFields": "false"},
     )
     messages = F.array(

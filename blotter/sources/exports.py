@@ -18,9 +18,21 @@ EXPORT_LINES_SCHEMA = StructType(
 )
 
 
-def read_export_table(spark: SparkSession, path: str) -> DataFrame:
-    """An export stored as a Parquet table of `(line_no, line)`; only those columns."""
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
+def read_export_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """An export stored as a Parquet table of `(line_no, line)`; only those columns.
+
+    Parsing a line costs far more than reading it, so when the scan gives
+    fewer tasks than `min_partitions` (default: the cluster's cores), as a
+    table of few large row groups does, the lines are spread over that many
+    partitions first, by a hash of the unique line number (no skew, and the
+    same placement if a task is retried). A large table already scans as
+    many tasks and is read as it is.
+    """
+    lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < wanted:
+        lines = lines.repartition(wanted, "line_no")
+    return lines
 
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
