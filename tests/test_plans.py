@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from blotter.operators.records import incident_records
 from blotter.plans import batch_reports as br
 from blotter.plans import ingest, legacy, topics
+from blotter.sources.exports import read_export_table
 
 
 def plan_text(df) -> str:
@@ -43,11 +45,30 @@ def test_no_python_evaluation(spark, data_root, query):
         assert node not in text
 
 
-@pytest.mark.parametrize("query", BATCH_QUERIES[:14], ids=lambda q: q.__name__)
-def test_reports_scan_the_export_once_and_read_only_the_line(spark, data_root, query):
-    df = query(spark, os.path.join(data_root, "sf0.001"))
-    scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
-             if "FileScan parquet" in line]
+REPORTS = [
+    br.domestic_counts,
+    br.domestic_share,
+    br.type_counts,
+    br.block_share,
+    br.year_counts,
+    br.incident_total,
+    br.block_flagged_counts,
+    br.top_types_per_year,
+    br.block_share_per_year,
+    br.domestic_share_per_year,
+    br.domestic_share_per_type,
+    br.flagged_share_per_type,
+    br.all_counts,
+    br.summary_report,
+]
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda r: r.__name__)
+def test_reports_scan_the_export_once_and_read_only_the_line(spark, data_root, report):
+    path = os.path.join(data_root, "sf0.001", "incident_lines.parquet")
+    # One partition wanted: no spreading step, so the scan is the report's own.
+    df = report(incident_records(read_export_table(spark, path, min_partitions=1)))
+    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
     assert len(scans) <= 1
     for scan in scans:
         assert "ReadSchema: struct<line:string>" in scan
