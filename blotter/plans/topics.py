@@ -138,7 +138,8 @@ def decode_scalar(messages: DataFrame) -> DataFrame:
     enclosing quotes and is NULL when nothing is left. Nothing is filtered.
     """
     scalar = messages.where(F.col("topic").isin(FLAG_TOPIC, TYPE_TOPIC, DATE_TOPIC))
-    return distinct_messages(scalar).select(
+    kept = ["topic", "partition", "offset", "key", "value"]
+    return distinct_messages(scalar, kept).select(
         "topic",
         "partition",
         "offset",
@@ -168,7 +169,9 @@ def decode_rows(messages: DataFrame) -> DataFrame:
     """(partition, offset, n_fields, id, occurred_at, block, primary_type, arrest, domestic)
     from whole-record messages, one row per message id; header and re-sent
     messages are kept."""
-    rows = distinct_messages(messages.where(F.col("topic") == ROW_TOPIC))
+    rows = distinct_messages(
+        messages.where(F.col("topic") == ROW_TOPIC), ["topic", "partition", "offset", "value"]
+    )
     parsed = rows.select("partition", "offset", row_elements(F.col("value")).alias("_f"))
     f = F.col("_f")
 

@@ -111,10 +111,16 @@ def stream_kafka(
     )
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset), keeping `columns` (default: all).
 
     A captured log can hold a message twice; both copies are equal in every
-    column, so keeping either is exact. Aggregated partially before the shuffle.
+    column, so keeping either is exact. On a table this is a hash `distinct`
+    over the kept columns, aggregated partially before the shuffle. On a
+    stream it is `dropDuplicates` on the three id columns, whose state holds
+    only those ids.
     """
-    return messages.dropDuplicates(MESSAGE_ID)
+    kept = messages.select(*(columns or messages.columns))
+    if messages.isStreaming:
+        return kept.dropDuplicates(MESSAGE_ID)
+    return kept.distinct()

@@ -49,6 +49,9 @@ from blotter.streaming.snapshots import (
     read_snapshot,
 )
 
+# Message columns the totals read.
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value"]
+
 # Micro-batch intervals of the two jobs.
 DOMESTIC_TYPE_TRIGGER = {"processingTime": "4 seconds"}
 YEAR_BLOCK_TRIGGER = {"processingTime": "7 seconds"}
@@ -70,7 +73,7 @@ def running_totals(
     messages: DataFrame, topic_list: list[str], topics: TopicNames = TopicNames(), dedupe: bool = True
 ) -> DataFrame:
     """(topic, label, n): running counts of the counted messages of `topic_list`."""
-    picked = messages.where(F.col("topic").isin(topic_list))
+    picked = messages.where(F.col("topic").isin(topic_list)).select(*MESSAGE_COLUMNS)
     if dedupe:
         picked = distinct_messages(picked)
     labels = message_labels(picked, topics)
