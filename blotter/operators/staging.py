@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from blotter.session import shared_folder
+
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` now, keep it in the shared checkpoint folder, and read it from there.
@@ -14,4 +16,7 @@ def staged(df: DataFrame) -> DataFrame:
     The reliable checkpoint also cuts the lineage, so a lost executor does not
     send the job back to the input.
     """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

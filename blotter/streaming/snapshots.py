@@ -17,7 +17,7 @@ grow with the input.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -72,8 +72,6 @@ class SnapshotSink:
     snapshots: list[Snapshot]
     keep_state: bool = False
     share_topic: str | None = None
-    printed: list[str] = field(default_factory=list)
-    batches_written: int = 0
 
     def snapshot_path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -107,7 +105,6 @@ class SnapshotSink:
             )
         if self.keep_state:
             state.write.mode("overwrite").parquet(f"{self.out_dir}/state")
-        self.batches_written += 1
 
     def _report_share(self, state: DataFrame, batch_id: int) -> None:
         flags = state.where(F.col("topic") == self.share_topic).agg(
@@ -125,10 +122,7 @@ class SnapshotSink:
         share.coalesce(1).write.mode("overwrite").parquet(
             f"{self.out_dir}/domestic_share/batch_id={batch_id}"
         )
-        row = share.first()
-        text = f"Percentage: {row['pct']}%"
-        self.printed.append(text)
-        print(text)
+        print(f"Percentage: {share.first()['pct']}%")
 
 
 def _window(snap: Snapshot) -> Window:
