@@ -28,8 +28,8 @@ from blotter.functions.fields import (
 
 HEADER_ID = "ID"
 DEFAULT_EXCLUDE_PREFIX = "BR"
-# Fields 0 to 9 are all a record needs.
-RECORD_WIDTH = 10
+# Fields 0 to 12 cover everything a record needs (12 is the updated-on date).
+RECORD_WIDTH = 13
 
 
 def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
     unless `skip_empty` is False.
 
     Columns: the input's columns, n_fields, id, date_text, block,
-    primary_type, arrest_text, domestic_text. Field texts are unquoted; empty
+    primary_type, arrest_text, domestic_text, updated_text. Field texts are unquoted; empty
     or absent fields are NULL. `n_fields` costs a second split of the line
     and is only computed when a caller uses it.
     """
@@ -53,6 +53,7 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
         record_field(record, 5).alias("primary_type"),
         record_field(record, 8).alias("arrest_text"),
         record_field(record, 9).alias("domestic_text"),
+        record_field(record, 12).alias("updated_text"),
     )
 
 

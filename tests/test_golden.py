@@ -121,3 +121,19 @@ def test_positional_mode(spark):
 
 def test_golden_has_eleven_lines():
     assert len(GOLDEN_LINES) == 11
+
+
+def test_current_incidents_keep_the_latest_correction(spark):
+    from blotter.plans.versions import current_incidents
+
+    # Invented: incident 3 corrected twice, arrest recorded in the latest update.
+    lines = [
+        "3,C3,07/04/2017 12:00:00 AM,002XX B AVE,0820,THEFT,PETTY,STORE,false,false,0,0,01/01/2018 10:00:00 AM",
+        "3,C3,07/04/2017 12:00:00 AM,002XX B AVE,0820,THEFT,PETTY,STORE,true,false,0,0,03/01/2018 10:00:00 AM",
+        "3,C3,07/04/2017 12:00:00 AM,002XX B AVE,0820,THEFT,PETTY,STORE,false,false,0,0,02/01/2018 10:00:00 AM",
+        ",C8,06/01/2018 01:00:00 AM,002XX B AVE,0560,ASSAULT,SIMPLE,STREET,false,false",
+        ",C9,06/02/2018 01:00:00 AM,002XX B AVE,0560,ASSAULT,SIMPLE,STREET,false,false",
+    ]
+    got = {(r.id, r.line_no): (r.arrest, r.versions) for r in current_incidents(
+        incident_records(golden_frame(spark, lines))).collect()}
+    assert got == {("3", 2): (True, 3), (None, 4): (False, 1), (None, 5): (False, 1)}
