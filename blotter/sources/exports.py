@@ -30,7 +30,7 @@ def read_export_table(spark: SparkSession, path: str, min_partitions: int | None
     """
     lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < wanted:
+    if wanted > 1 and lines.rdd.getNumPartitions() < wanted:
         lines = lines.repartition(wanted, "line_no")
     return lines
 

@@ -104,11 +104,13 @@ def start_topic(
     trigger: dict | None = None,
     dedupe: bool = True,
     report_share: bool = False,
+    keep_history: bool = False,
 ) -> StreamingQuery:
     """One topic's query: its running totals and one snapshot file."""
     snap = snapshots_for(topics)[snapshot]
     totals = running_totals(messages, [snap.topic], topics, dedupe)
-    sink = SnapshotSink(out_dir, [snap], share_topic=snap.topic if report_share else None)
+    share_topic = snap.topic if report_share else None
+    sink = SnapshotSink(out_dir, [snap], share_topic=share_topic, keep_history=keep_history)
     return start_totals_query(totals, sink, snapshot, trigger)
 
 
@@ -119,13 +121,15 @@ def domestic_type_job(
     type_topic: str = TYPE_TOPIC,
     trigger: dict | None = DOMESTIC_TYPE_TRIGGER,
     dedupe: bool = True,
+    keep_history: bool = False,
 ) -> list[StreamingQuery]:
     """The first job: domestic-flag totals (with the running percentage) and the
     15 most frequent types, one query per topic."""
     topics = TopicNames(flag=flag_topic, type=type_topic)
+    common = {"topics": topics, "trigger": trigger, "dedupe": dedupe, "keep_history": keep_history}
     return [
-        start_topic(messages, out_dir, "domesticRT", topics, trigger, dedupe, report_share=True),
-        start_topic(messages, out_dir, "typeRT", topics, trigger, dedupe),
+        start_topic(messages, out_dir, "domesticRT", report_share=True, **common),
+        start_topic(messages, out_dir, "typeRT", **common),
     ]
 
 
@@ -136,13 +140,15 @@ def year_block_job(
     row_topic: str = ROW_TOPIC,
     trigger: dict | None = YEAR_BLOCK_TRIGGER,
     dedupe: bool = True,
+    keep_history: bool = False,
 ) -> list[StreamingQuery]:
     """The second job: totals for the 15 earliest years and the 15 blocks with
     most incidents not flagged false, one query per topic."""
     topics = TopicNames(date=date_topic, row=row_topic)
+    common = {"topics": topics, "trigger": trigger, "dedupe": dedupe, "keep_history": keep_history}
     return [
-        start_topic(messages, out_dir, "yearRT", topics, trigger, dedupe),
-        start_topic(messages, out_dir, "blockRT", topics, trigger, dedupe),
+        start_topic(messages, out_dir, "yearRT", **common),
+        start_topic(messages, out_dir, "blockRT", **common),
     ]
 
 
@@ -252,8 +258,8 @@ def snapshot_sequence(
     """Run both topic jobs over a message log folder, `files_per_batch` new files
     per micro-batch, and return the snapshot each micro-batch left behind."""
     messages = stream_message_log(spark, log_dir, max_files_per_trigger=files_per_batch)
-    queries = domestic_type_job(messages, out_dir, trigger=AVAILABLE_NOW)
-    queries += year_block_job(messages, out_dir, trigger=AVAILABLE_NOW)
+    queries = domestic_type_job(messages, out_dir, trigger=AVAILABLE_NOW, keep_history=True)
+    queries += year_block_job(messages, out_dir, trigger=AVAILABLE_NOW, keep_history=True)
     await_all(queries)
     return read_history(spark, out_dir)
 

@@ -7,9 +7,11 @@ operators are allowed, and writes:
 - one CSV per snapshot (two string columns with their header), overwritten,
   and nothing while the totals are empty;
 - optionally the full state as Parquet, overwritten;
-- a history copy of every snapshot under `history/batch_id=N`, overwritten
-  per batch so a replayed batch leaves one copy;
-- optionally the running domestic percentage, printed and kept per batch.
+- optionally a history copy of every snapshot under `history/batch_id=N`,
+  overwritten per batch so a replayed batch leaves one copy (off by default:
+  a long-running stream would pile up one small file per micro-batch);
+- optionally the running domestic percentage, printed after every batch and
+  kept as the latest value (or per batch, with the history).
 
 The state is at most one row per key, so the sink's work per batch does not
 grow with the input.
@@ -72,6 +74,7 @@ class SnapshotSink:
     snapshots: list[Snapshot]
     keep_state: bool = False
     share_topic: str | None = None
+    keep_history: bool = False
 
     def snapshot_path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -97,12 +100,13 @@ class SnapshotSink:
                 .options(**CSV_OPTIONS)
                 .csv(self.snapshot_path(snap.name))
             )
-            ranked = rows.select(
-                F.row_number().over(_window(snap)).cast("int").alias("rank"), "label", "n"
-            )
-            ranked.coalesce(1).write.mode("overwrite").parquet(
-                f"{self.out_dir}/history/batch_id={batch_id}/snapshot={snap.name}"
-            )
+            if self.keep_history:
+                ranked = rows.select(
+                    F.row_number().over(_window(snap)).cast("int").alias("rank"), "label", "n"
+                )
+                ranked.coalesce(1).write.mode("overwrite").parquet(
+                    f"{self.out_dir}/history/batch_id={batch_id}/snapshot={snap.name}"
+                )
         if self.keep_state:
             state.write.mode("overwrite").parquet(f"{self.out_dir}/state")
 
@@ -119,9 +123,13 @@ class SnapshotSink:
             F.col("n_false").cast("long").alias("n_false"),
             percent(F.col("n_true"), F.col("n_true") + F.col("n_false")).alias("pct"),
         )
-        share.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.out_dir}/domestic_share/batch_id={batch_id}"
-        )
+        folder = f"{self.out_dir}/domestic_share"
+        kept = share
+        if self.keep_history:
+            # The batch id moves into the folder name.
+            folder = f"{folder}/batch_id={batch_id}"
+            kept = share.drop("batch_id")
+        kept.coalesce(1).write.mode("overwrite").parquet(folder)
         print(f"Percentage: {share.first()['pct']}%")
 
 
