@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from blotter.functions.fields import comma_piece
 from blotter.functions.printed import printed_pair
 from blotter.functions.shares import fraction, percent
-from blotter.operators.ordering import ranked
 from blotter.operators.staging import staged
 from blotter.session import table_path
 from blotter.sources.exports import read_export_table
@@ -85,23 +84,43 @@ def positional_results(lines: DataFrame, prefix: str = "BR") -> DataFrame:
     return rows.select("result", "label", "n", pct.cast("double").alias("pct"))
 
 
-def _report_section(results: DataFrame, result: str, order: list[Column]) -> DataFrame:
-    """The printed rows of one section: old file order, skipped rows, rank, deleted `u`."""
-    number = (F.col("pct") if result == "block" else F.col("n")).cast("string")
-    part = results.where(F.col("result") == result)
-    top = part.orderBy(*order).offset(SKIPPED_ROWS[result]).limit(REPORT_ROWS)
-    numbered = ranked(top, order, "rank")
+def _section_order() -> list[Column]:
+    """Old file order of each section: years by label (blank first), types by
+    count, blocks by rounded share then count; ties by label."""
+    result = F.col("result")
+    return [
+        F.when(result == "block", -F.col("pct")),
+        F.when(result != "year", -F.col("n")),
+        F.when(result == "year", F.coalesce(F.col("label"), F.lit(""))),
+        F.col("label").asc_nulls_last(),
+    ]
+
+
+def _section_rows(results: DataFrame) -> DataFrame:
+    """(result, rank, text) of the printed rows: old file order, skipped rows,
+    rank from 1, every lower-case `u` deleted. One windowed pass; each task
+    keeps only the leading rows of each section before the shuffle."""
+    sections = results.where(F.col("result").isin(*SECTION_BANNERS))
+    window = Window.partitionBy("result").orderBy(*_section_order())
+    position = F.row_number().over(window)
+    skipped = F.when(F.col("result") == "block", SKIPPED_ROWS["block"]).otherwise(
+        SKIPPED_ROWS["year"]
+    )
+    numbered = sections.withColumn("_pos", position).where(
+        F.col("_pos") <= REPORT_ROWS + max(SKIPPED_ROWS.values())
+    )
+    kept = numbered.where(
+        (F.col("_pos") > skipped) & (F.col("_pos") <= skipped + REPORT_ROWS)
+    ).withColumn("rank", (F.col("_pos") - skipped).cast("int"))
+    number = F.when(F.col("result") == "block", F.col("pct").cast("string")).otherwise(
+        F.col("n").cast("string")
+    )
     text = F.concat(
         F.col("rank").cast("string"),
         F.lit("    "),
         F.translate(printed_pair(F.col("label"), number), "u", ""),
     )
-    return numbered.select(F.col("rank"), text.alias("text"))
-
-
-def _literal_lines(spark: SparkSession, block: int, texts: list[str]) -> DataFrame:
-    rows = [(block, i, t) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "block int, pos int, text string")
+    return kept.select("result", "rank", text.alias("text"))
 
 
 def legacy_report_text(spark: SparkSession, results: DataFrame) -> DataFrame:
@@ -112,38 +131,38 @@ def legacy_report_text(spark: SparkSession, results: DataFrame) -> DataFrame:
     The domestic share is true / (true + false) to 3 places with a `%` sign.
     Only the 10 rows of each section and the two flag counts are used.
     """
-    orders = {
-        "year": [F.col("label").asc_nulls_first()],
-        "type": [F.col("n").desc(), F.col("label").asc_nulls_last()],
-        "block": [F.col("pct").desc(), F.col("n").desc(), F.col("label").asc_nulls_last()],
-    }
-    parts = [_literal_lines(spark, 0, PROGRESS_LINES)]
-    block = 1
-    for result in ("year", "type", "block"):
-        parts.append(_literal_lines(spark, block, [SECTION_BANNERS[result], *START_LINES]))
-        rows = _report_section(results, result, orders[result])
-        # Each printed row ends in a newline of its own, so a blank line follows it.
-        parts.append(
-            rows.select(
-                F.lit(block + 1).alias("block"),
-                (F.col("rank") * 2 - 2).alias("pos"),
-                "text",
-            ).unionByName(
-                rows.select(
-                    F.lit(block + 1).alias("block"),
-                    (F.col("rank") * 2 - 1).alias("pos"),
-                    F.lit("").alias("text"),
-                )
+    # Fixed text, placed by (part, position): part 0 the progress lines, then
+    # for section i: 3i+1 banner, 3i+2 its rows, 3i+3 closing lines.
+    fixed = [(0, i, t) for i, t in enumerate(PROGRESS_LINES)]
+    part_of = {}
+    for i, result in enumerate(SECTION_BANNERS):
+        part_of[result] = 3 * i + 2
+        opening = [SECTION_BANNERS[result], *START_LINES]
+        fixed += [(3 * i + 1, j, t) for j, t in enumerate(opening)]
+        fixed += [(3 * i + 3, j, t) for j, t in enumerate(END_LINES)]
+    share_part = 3 * len(SECTION_BANNERS) + 1
+    fixed += [(share_part, j, t) for j, t in enumerate(DOMESTIC_BANNER)]
+    fixed += [(share_part + 2, j, t) for j, t in enumerate(DOMESTIC_END)]
+    literal = spark.createDataFrame(fixed, "part int, pos int, text string")
+
+    rows = _section_rows(results)
+    part = F.create_map(*[x for r, p in part_of.items() for x in (F.lit(r), F.lit(p))])
+    # Each printed row ended in a newline of its own, so a blank line follows it.
+    printed = rows.select(
+        part[F.col("result")].alias("part"),
+        F.inline(
+            F.array(
+                F.struct((F.col("rank") * 2 - 2).alias("pos"), F.col("text").alias("text")),
+                F.struct((F.col("rank") * 2 - 1).alias("pos"), F.lit("").alias("text")),
             )
-        )
-        parts.append(_literal_lines(spark, block + 2, END_LINES))
-        block += 3
+        ),
+    )
     flags = results.where(F.col("result") == "domestic").agg(
         F.coalesce(F.sum(F.when(F.col("label") == "true", F.col("n"))), F.lit(0)).alias("t"),
         F.coalesce(F.sum(F.when(F.col("label") == "false", F.col("n"))), F.lit(0)).alias("f"),
     )
     share = flags.select(
-        F.lit(block + 1).alias("block"),
+        F.lit(share_part + 1).alias("part"),
         F.lit(0).alias("pos"),
         F.concat(
             F.lit(DOMESTIC_PREFIX),
@@ -151,16 +170,9 @@ def legacy_report_text(spark: SparkSession, results: DataFrame) -> DataFrame:
             F.lit("%"),
         ).alias("text"),
     )
-    parts += [
-        _literal_lines(spark, block, DOMESTIC_BANNER),
-        share,
-        _literal_lines(spark, block + 2, DOMESTIC_END),
-    ]
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
+    lines = literal.unionByName(printed).unionByName(share)
     numbered = lines.withColumn(
-        "line_no", F.row_number().over(Window.orderBy("block", "pos")).cast("int")
+        "line_no", F.row_number().over(Window.orderBy("part", "pos")).cast("int")
     )
     return numbered.select("line_no", "text")
 
