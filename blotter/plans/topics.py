@@ -85,8 +85,12 @@ def as_wire(messages: DataFrame) -> DataFrame:
 def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None = None) -> None:
     """Publish text messages to Kafka (`brokers`) or to a file log (`log_dir`).
 
-    Kafka needs the Spark Kafka connector; the file log is Parquet, one
-    folder per topic, and keeps `line_no` as a column.
+    Kafka needs the Spark Kafka connector. The file log is a Parquet folder
+    with the message columns plus `line_no`; readers of one topic filter on
+    `topic`, which the Parquet scan pushes down. As a broker would,
+    it gives every message a partition (the writing task) and an offset
+    growing within it, so readers can tell messages apart; no shuffle is
+    needed for that.
     """
     wire = as_wire(messages)
     if brokers:
@@ -94,10 +98,17 @@ def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None
         return
     if not log_dir:
         raise ValueError("give either brokers or log_dir")
-    with_line = wire.withColumn(
-        "line_no", F.decode(F.col("headers")[0]["value"], "UTF-8").cast("long")
-    ).drop("headers")
-    with_line.write.mode("errorifexists").partitionBy("topic").parquet(log_dir)
+    log = wire.select(
+        "key",
+        "value",
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.localtimestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.decode(F.col("headers")[0]["value"], "UTF-8").cast("long").alias("line_no"),
+    )
+    log.write.mode("errorifexists").parquet(log_dir)
 
 
 def read_published(spark: SparkSession, log_dir: str) -> DataFrame:
