@@ -177,11 +177,11 @@ def legacy_report_text(spark: SparkSession, results: DataFrame) -> DataFrame:
     return numbered.select("line_no", "text")
 
 
-def reference_mode_results_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def positional_results_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_export_table(spark, table_path(tables_dir, "incident_lines"))
     return positional_results(lines)
 
 
-def reference_report_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def legacy_report_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_export_table(spark, table_path(tables_dir, "incident_lines"))
     return legacy_report_text(spark, positional_results(lines))

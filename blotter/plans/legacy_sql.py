@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-REFERENCE_MODE_RESULTS_SQL = """
+POSITIONAL_RESULTS_SQL = """
 WITH kept AS (
   SELECT string_split(line, ',') AS p FROM incident_lines WHERE NOT starts_with(line, 'BR')
 ),

@@ -32,7 +32,7 @@ BATCH_QUERIES = [
     br.all_counts_query,
     br.summary_report_query,
     ingest.line_defect_counts_query,
-    legacy.reference_mode_results_query,
+    legacy.positional_results_query,
     topics.decode_scalar_query,
     topics.decode_rows_query,
 ]
