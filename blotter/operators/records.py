@@ -57,13 +57,23 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
     )
 
 
+# Field 0 is `ID`, unquoted (then followed by a comma or the end) or quoted.
+HEADER_PATTERN = r'ID(?:,|$)|"ID"'
+
+
+def _prefix_pattern(prefix: str) -> str:
+    """Field 0 starts with `prefix`: unquoted, or quoted with a closing quote."""
+    quoted = re.escape(prefix)
+    return rf'{quoted}|"{quoted}.*"'
+
+
 def is_header_line(line: Column) -> Column:
     """True for a header line: field 0 is `ID`, quoted or not.
 
     Decided on the raw line, so the test is cheap and Spark can run it right
     after the scan without parsing the line.
     """
-    return line.rlike(r'^(?:ID(?:,|$)|"ID")')
+    return line.rlike(rf"^(?:{HEADER_PATTERN})")
 
 
 def has_prefix_line(line: Column, prefix: str | None) -> Column:
@@ -74,8 +84,14 @@ def has_prefix_line(line: Column, prefix: str | None) -> Column:
     """
     if not prefix:
         return F.lit(False)
-    quoted = re.escape(prefix)
-    return line.rlike(rf'(?s)^(?:{quoted}|"{quoted}.*")')
+    return line.rlike(rf"(?s)^(?:{_prefix_pattern(prefix)})")
+
+
+def is_skipped_line(line: Column, prefix: str | None) -> Column:
+    """Header or prefix line, tested with one anchored pattern."""
+    if not prefix:
+        return is_header_line(line)
+    return line.rlike(rf"(?s)^(?:{HEADER_PATTERN}|{_prefix_pattern(prefix)})")
 
 
 def with_typed_fields(records: DataFrame) -> DataFrame:
@@ -101,5 +117,5 @@ def incident_records(
     wide lines and repeats included.
     """
     line = F.col("line")
-    kept = lines.where(~is_header_line(line) & ~has_prefix_line(line, exclude_prefix))
+    kept = lines.where(~is_skipped_line(line, exclude_prefix))
     return with_typed_fields(parse_lines(kept))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from blotter.session import default_parallelism
+
 EXPORT_LINES_SCHEMA = StructType(
     [
         StructField("line_no", LongType(), False),
@@ -29,8 +31,8 @@ def read_export_table(spark: SparkSession, path: str, min_partitions: int | None
     many tasks and is read as it is.
     """
     lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if wanted > 1 and lines.rdd.getNumPartitions() < wanted:
+    wanted = min_partitions or default_parallelism(spark)
+    if wanted and wanted > 1 and lines.rdd.getNumPartitions() < wanted:
         lines = lines.repartition(wanted, "line_no")
     return lines
 
