@@ -127,3 +127,22 @@ def test_state_counts_keep_every_key(spark, scratch, log_dir):
     assert state[("type2k18", "BURGLARY")] == 1
     assert state[("year2k18", "2015")] == 1
     assert state[("block2k18P", Z)] == 1
+
+
+def test_odd_records_on_the_topics(spark, scratch, log_dir):
+    # Invented records: a short row, a blank id, an impossible date, a type with a `u`.
+    lines = [
+        "41,C,03/01/2018 01:00:00 AM,010XX U ST,0,Burglary,D,P,false,true",
+        ",C,03/02/2018 01:00:00 AM,010XX U ST,0,THEFT,D,P,true,false",
+        "43,C,02/30/2018 01:00:00 AM,010XX U ST,0,THEFT,D,P,true,false",
+        "44,C,03/04/2018 01:00:00 AM",
+    ]
+    write_log_file(golden_frame(spark, lines, 1), log_dir)
+    out = os.path.join(scratch, "out")
+    run(jobs.domestic_type_job, spark, log_dir, out)
+    run(jobs.year_block_job, spark, log_dir, out)
+    assert snapshot(spark, out, "domesticRT") == [("false", 2), ("true", 1)]
+    assert snapshot(spark, out, "typeRT") == [("THEFT", 2), ("Burglary", 1), (None, 1)]
+    assert snapshot(spark, out, "yearRT") == [("2018", 3)]
+    # The short row has no field 8, which is not `false`, so it counts with no block.
+    assert snapshot(spark, out, "blockRT") == [("010XX U ST", 2), (None, 1)]
