@@ -24,11 +24,6 @@ def count_all(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def flag_counts(df: DataFrame, flag: str = "domestic") -> DataFrame:
-    """One row per non-NULL flag value with its count (at most two rows)."""
-    return count_by_key(df.where(F.col(flag).isNotNull()), flag, flag)
-
-
 def flag_ratio(df: DataFrame, flag: str = "domestic") -> DataFrame:
     """One row: n_true, n_false, ratio (3 places) and pct (2 places).
 
