@@ -40,3 +40,20 @@ def test_publish_then_stream_once(spark, scratch):
         (path,) = glob.glob(os.path.join(out, name, "*.csv"))
         with open(path, encoding="utf-8") as handle:
             assert handle.read().splitlines()[: len(first_rows)] == first_rows
+
+
+def test_batch_report_from_csv_text(spark, scratch):
+    from golden import GOLDEN_LINES
+
+    from blotter.operators.records import incident_records
+    from blotter.plans import batch_reports as br
+    from blotter.sources.exports import read_export_text
+
+    text_dir = os.path.join(scratch, "csv")
+    os.makedirs(text_dir)
+    with open(os.path.join(text_dir, "export.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(GOLDEN_LINES) + "\n")
+    lines = read_export_text(spark, text_dir)
+    assert lines.select("line_no").distinct().count() == len(GOLDEN_LINES)
+    assert [tuple(r) for r in br.incident_total(incident_records(lines)).collect()] == [(9,)]
+    assert main(["batch-report", text_dir, os.path.join(scratch, "out"), "--text"]) == 0
