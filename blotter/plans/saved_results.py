@@ -8,6 +8,8 @@ prints a report of the leading rows and the domestic share.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,13 @@ def result_lines(rows: DataFrame) -> DataFrame:
 
 
 def write_result_files(lines: DataFrame, out_dir: str) -> list[str]:
-    """Write each result as one text file in `out_dir/<result>`; fails if a folder exists."""
-    paths = []
-    for result in RESULTS:
+    """Write each result as one text file in `out_dir/<result>`; fails if a folder exists.
+
+    The four writes are independent small jobs, so they are submitted side by
+    side and Spark runs their tasks together.
+    """
+
+    def write(result: str) -> str:
         path = f"{out_dir}/{result}"
         (
             lines.where(F.col("result") == result)
@@ -63,8 +69,10 @@ def write_result_files(lines: DataFrame, out_dir: str) -> list[str]:
             .write.mode("errorifexists")
             .text(path)
         )
-        paths.append(path)
-    return paths
+        return path
+
+    with ThreadPoolExecutor(max_workers=len(RESULTS)) as pool:
+        return list(pool.map(write, RESULTS))
 
 
 def report_lines(summary: DataFrame) -> list[str]:
