@@ -146,3 +146,27 @@ def test_odd_records_on_the_topics(spark, scratch, log_dir):
     assert snapshot(spark, out, "yearRT") == [("2018", 3)]
     # The short row has no field 8, which is not `false`, so it counts with no block.
     assert snapshot(spark, out, "blockRT") == [("010XX U ST", 2), (None, 1)]
+
+
+@pytest.mark.parametrize("seed", [3, 17])
+def test_totals_do_not_depend_on_batch_boundaries(spark, data_root, scratch, log_dir, seed):
+    from oracle import as_bag, duckdb_rows
+    from pyspark.sql import functions as F
+
+    from blotter.sources.messages import read_message_log
+    from blotter.streaming.streams_sql import STREAM_STATE_COUNTS_SQL
+
+    tables = os.path.join(data_root, "sf0.001")
+    log = read_message_log(spark, os.path.join(tables, "topic_messages.parquet"))
+    # Random arrival order: each row lands in one of four files, so copies of
+    # a message can arrive in different micro-batches.
+    sliced = log.withColumn("_slice", F.floor(F.rand(seed) * 4))
+    for part in range(4):
+        sliced.where(F.col("_slice") == part).drop("_slice").coalesce(1).write.mode("append").parquet(log_dir)
+    out = os.path.join(scratch, "out")
+    messages = stream_message_log(spark, log_dir, max_files_per_trigger=1)
+    query = jobs.state_counts_job(messages, out)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4
+    got = [tuple(r) for r in jobs.read_state(spark, out).collect()]
+    assert as_bag(got) == as_bag(duckdb_rows(STREAM_STATE_COUNTS_SQL, tables))
