@@ -108,7 +108,9 @@ def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None
         F.lit(0).alias("timestampType"),
         F.decode(F.col("headers")[0]["value"], "UTF-8").cast("long").alias("line_no"),
     )
-    log.write.mode("errorifexists").parquet(log_dir)
+    # Sorting each task's output by topic clusters row groups per topic, so a
+    # reader of one topic skips the others' row groups (no shuffle involved).
+    log.sortWithinPartitions("topic", "offset").write.mode("errorifexists").parquet(log_dir)
 
 
 def read_published(spark: SparkSession, log_dir: str) -> DataFrame:
