@@ -40,8 +40,14 @@ def build_session(app_name: str = "blotter", master: str | None = None, **conf:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`)."""
+    """The cluster's shared checkpoint folder: `spark.checkpoint.dir`, or the
+    checkpoint folder set on the SparkContext."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder all executors share"
