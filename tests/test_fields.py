@@ -144,3 +144,20 @@ def test_pair_reader_accepts_old_forms_and_rejects_others(spark):
 def test_printed_list_reads_both_quote_styles(spark):
     text = "['1', \"O'HARE\", 'a, b', 'it\\'s \"x\"', '']"
     assert one(spark, printed_list(F.col("v")), text) == ["1", "O'HARE", "a, b", "it's \"x\"", ""]
+
+
+def test_shares_equal_decimal_half_up_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(5)
+    pairs = [(rng.randint(0, t), t) for t in (rng.randint(1, 10**9) for _ in range(3000))]
+    # Exact ties at the last kept digit.
+    pairs += [(1, 800), (1, 8), (3, 8), (5, 1000), (1, 2000), (7, 16), (123456789, 10**9 * 8)]
+    df = spark.createDataFrame(pairs, "n long, t long")
+    got = df.select("n", "t", percent(F.col("n"), F.col("t")).alias("p"), fraction(F.col("n"), F.col("t")).alias("f"))
+    for row in got.collect():
+        exact_pct = (Decimal(100 * row.n) / Decimal(row.t)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        exact_frac = (Decimal(row.n) / Decimal(row.t)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+        assert row.p == float(exact_pct)
+        assert row.f == float(exact_frac)
