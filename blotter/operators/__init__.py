@@ -1,0 +1 @@
+"""Reusable DataFrame steps: record parsing, keyed counts, ordering, staging."""

@@ -1,0 +1 @@
+"""Inputs: export lines (Parquet tables or CSV text) and keyed message logs."""

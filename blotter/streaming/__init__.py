@@ -1,0 +1 @@
+"""Structured Streaming jobs: per-topic running totals and their snapshots."""
