@@ -66,13 +66,18 @@ def csv_field(fields: Column, index: int) -> Column:
     return unquote_csv(F.get(fields, index))
 
 
-def comma_piece(line: Column, index: int) -> Column:
-    """Piece `index` of the line cut at every comma, quotes ignored; NULL if absent.
+def comma_pieces(line: Column) -> Column:
+    """The line cut at every comma, quotes ignored.
 
     This is the old positional reading of an export line, kept to compare
     with results produced that way.
     """
-    return F.get(F.split(line, ",", -1), index)
+    return F.split(line, ",", -1)
+
+
+def comma_piece(line: Column, index: int) -> Column:
+    """Piece `index` of the line cut at every comma; NULL if absent."""
+    return F.get(comma_pieces(line), index)
 
 
 def exact_flag(text: Column) -> Column:

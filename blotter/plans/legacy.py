@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import comma_piece
+from blotter.functions.fields import comma_pieces
 from blotter.functions.printed import printed_pair
 from blotter.functions.shares import fraction, percent
 from blotter.operators.staging import staged
@@ -63,8 +63,8 @@ def positional_results(lines: DataFrame, prefix: str = "BR") -> DataFrame:
     word, over lines whose field 2 is not a substring of `2018`.
     """
     line = F.col("line")
-    kept = lines.where(~line.startswith(prefix))
-    f2, f3, f5, f8, f9 = (comma_piece(line, i) for i in (2, 3, 5, 8, 9))
+    kept = lines.where(~line.startswith(prefix)).select(comma_pieces(line).alias("_pieces"))
+    f2, f3, f5, f8, f9 = (F.get(F.col("_pieces"), i) for i in (2, 3, 5, 8, 9))
     domestic_ok = f9.contains("true") | f9.contains("false")
     block_ok = ~F.coalesce(f8.contains("false"), F.lit(False))
     year_ok = f2.isNotNull() & ~F.lit("2018").contains(f2)
