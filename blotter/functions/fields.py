@@ -75,10 +75,6 @@ def comma_pieces(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def comma_piece(line: Column, index: int) -> Column:
-    """Piece `index` of the line cut at every comma; NULL if absent."""
-    return F.get(comma_pieces(line), index)
-
 
 def exact_flag(text: Column) -> Column:
     """True only for the exact text `true`, false only for `false`, else NULL."""
