@@ -161,21 +161,34 @@ def decode_scalar(messages: DataFrame) -> DataFrame:
     )
 
 
-def row_elements(value: Column) -> Column:
-    """Fields of a whole-record payload: a printed list of strings, or a JSON
-    object as the producer writes it (absent fields become NULL)."""
-    text = F.decode(value, "UTF-8")
-    as_object = F.from_json(
-        text, "struct<" + ",".join(f"{k}:string" for k in ROW_FIELDS) + ">"
+def with_row_fields(
+    df: DataFrame, value: str = "value", out: str = "_fields", only: Column | None = None
+) -> DataFrame:
+    """Add `out`: the fields of a whole-record payload in column `value`.
+
+    The payload is a printed list of strings, or a JSON object as the producer
+    writes it (fields it does not carry become NULL); unreadable gives NULL.
+    Each form is parsed once per row, in its own projection, and only where
+    `only` holds.
+    """
+    text = F.decode(F.col(value), "UTF-8")
+    is_object = F.ltrim(text).startswith("{")
+    wanted = only if only is not None else F.lit(True)
+    object_schema = "struct<" + ",".join(f"{k}:string" for k in ROW_FIELDS) + ">"
+    parsed = df.select(
+        "*",
+        F.when(wanted & is_object, F.from_json(text, object_schema)).alias("_object"),
+        F.when(wanted & ~is_object, printed_list(text)).alias("_list"),
     )
     names_by_position = {i: name for name, i in ROW_FIELDS.items()}
     from_object = F.array(
         *[
-            as_object[names_by_position[pos]] if pos in names_by_position else F.lit(None)
+            F.col("_object")[names_by_position[pos]] if pos in names_by_position else F.lit(None)
             for pos in range(max(names_by_position) + 1)
         ]
     ).cast("array<string>")
-    return F.when(F.ltrim(text).startswith("{"), from_object).otherwise(printed_list(text))
+    fields = F.when(F.col("_object").isNotNull(), from_object).otherwise(F.col("_list"))
+    return parsed.select(*df.columns, fields.alias(out))
 
 
 def decode_rows(messages: DataFrame) -> DataFrame:
@@ -185,7 +198,7 @@ def decode_rows(messages: DataFrame) -> DataFrame:
     rows = distinct_messages(
         messages.where(F.col("topic") == ROW_TOPIC), ["topic", "partition", "offset", "value"]
     )
-    parsed = rows.select("partition", "offset", row_elements(F.col("value")).alias("_f"))
+    parsed = with_row_fields(rows.select("partition", "offset", "value"), out="_f")
     f = F.col("_f")
 
     def field(i: int) -> Column:

@@ -77,7 +77,8 @@ def running_totals(
     if dedupe:
         picked = distinct_messages(picked)
     labels = message_labels(picked, topics)
-    return labels.groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n"))
+    totals = labels.groupBy("topic", "label").agg(F.count_if(F.col("counted")).alias("n"))
+    return totals.where(F.col("n") > 0)
 
 
 def start_totals_query(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import wall_clock_year
 from blotter.functions.fields import clean_payload, message_id, not_false
-from blotter.plans.topics import row_elements
+from blotter.plans.topics import with_row_fields
 from blotter.sources.messages import TopicNames
 
 HEADER_ID = "ID"
@@ -31,10 +31,24 @@ def year_text(year: Column) -> Column:
 
 
 def message_labels(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
-    """(topic, label) for every counted message of the four topics."""
+    """(topic, label, counted) for the messages of the four topics.
+
+    `counted` says whether the message counts towards its label. Callers count
+    conditionally and drop labels with no counted message after aggregating;
+    a row filter here would be pushed below the decoding and decode twice.
+    The payload is decoded once per message in its own projection (the list
+    of fields only for whole-record messages).
+    """
     topic = F.col("topic")
-    payload = clean_payload(F.col("value"))
-    fields = row_elements(F.col("value"))
+    known = messages.where(topic.isin(topics.flag, topics.type, topics.date, topics.row))
+    cleaned = known.select(
+        "topic",
+        "value",
+        message_id(F.col("key")).alias("_id"),
+        clean_payload(F.col("value")).alias("_payload"),
+    )
+    decoded = with_row_fields(cleaned, only=topic == topics.row)
+    payload, fields = F.col("_payload"), F.col("_fields")
     row_id = F.nullif(F.get(fields, 0), F.lit(""))
     arrest_text = F.nullif(F.get(fields, 8), F.lit(""))
     year = wall_clock_year(payload)
@@ -53,10 +67,8 @@ def message_labels(messages: DataFrame, topics: TopicNames = TopicNames()) -> Da
         .when(topic == topics.flag, payload.isin("true", "false"))
         .otherwise(F.lit(True))
     )
-    not_header = ~F.coalesce(message_id(F.col("key")) == HEADER_ID, F.lit(False))
-    known = topic.isin(topics.flag, topics.type, topics.date, topics.row)
-    marked = messages.select("topic", label.alias("label"), (known & not_header & keep).alias("_keep"))
-    return marked.where("_keep").select("topic", "label")
+    not_header = ~F.coalesce(F.col("_id") == HEADER_ID, F.lit(False))
+    return decoded.select("topic", label.alias("label"), (not_header & keep).alias("counted"))
 
 
 def record_labels(records: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
