@@ -91,3 +91,15 @@ def test_header_and_prefix_tests_run_on_the_raw_line(spark, data_root):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in optimized.splitlines() if "Filter" in line]
     assert filters and all("regexp_extract_all" not in line for line in filters)
+
+
+def test_stream_totals_decode_above_the_scan_filter(spark, data_root):
+    from blotter.sources.messages import read_message_log
+    from blotter.streaming.jobs import running_totals
+
+    log = read_message_log(spark, os.path.join(data_root, "sf0.001", "topic_messages.parquet"))
+    totals = running_totals(log, ["block2k18P", "year2k18"])
+    optimized = totals._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in optimized.splitlines() if "Filter" in line]
+    assert filters and all("from_json" not in line for line in filters)
+    assert sum(line.count("from_json") for line in optimized.splitlines()) == 2
