@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after a separating comma: either a double-quoted text in which
-# a doubled quote stands for one quote, or a run of non-comma characters.
-# Matching `,field` pieces on the line with a comma put in front yields every
-# field, empty ones included, with no empty-match ambiguity.
-CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*"|[^,]*+)'
+# One CSV field after a separating comma, as Spark's CSV reader splits it: a
+# double-quoted text (a doubled quote is one quote) closed by a quote before a
+# comma or the line end; a quoted text never closed, which runs to the line
+# end; or a run of non-comma characters. Matching `,field` pieces on the line
+# with a comma put in front yields every field, empty ones included.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|"(?:[^"]++|"")*+$|[^,]*+)'
 
 
 # Standard CSV reading of one line: double quotes, a doubled quote inside

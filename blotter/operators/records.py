@@ -57,14 +57,19 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
     )
 
 
-# Field 0 is `ID`, unquoted (then followed by a comma or the end) or quoted.
-HEADER_PATTERN = r'ID(?:,|$)|"ID"'
+# Field 0 as Spark's CSV reader returns it, decided on the raw line. A quoted
+# field ends at a quote followed by a comma or the end of the line; with no
+# closing quote it runs to the end of the line; a quote followed by anything
+# else makes the field raw text, quotes included.
+QUOTED_REST = r'(?:[^"]++|"")*+(?:"(?:,|$)|$)'
+# Field 0 is `ID`.
+HEADER_PATTERN = r'ID(?:,|$)|"ID(?:"(?:,|$)|$)'
 
 
 def _prefix_pattern(prefix: str) -> str:
-    """Field 0 starts with `prefix`: unquoted, or quoted with a closing quote."""
+    """Field 0 starts with `prefix`: unquoted, or quoted and well closed or never closed."""
     quoted = re.escape(prefix)
-    return rf'{quoted}|"{quoted}.*"'
+    return rf'{quoted}|"{quoted}{QUOTED_REST}'
 
 
 def is_header_line(line: Column) -> Column:
@@ -84,14 +89,14 @@ def has_prefix_line(line: Column, prefix: str | None) -> Column:
     """
     if not prefix:
         return F.lit(False)
-    return line.rlike(rf"(?s)^(?:{_prefix_pattern(prefix)})")
+    return line.rlike(rf"^(?:{_prefix_pattern(prefix)})")
 
 
 def is_skipped_line(line: Column, prefix: str | None) -> Column:
     """Header or prefix line, tested with one anchored pattern."""
     if not prefix:
         return is_header_line(line)
-    return line.rlike(rf"(?s)^(?:{HEADER_PATTERN}|{_prefix_pattern(prefix)})")
+    return line.rlike(rf"^(?:{HEADER_PATTERN}|{_prefix_pattern(prefix)})")
 
 
 def with_typed_fields(records: DataFrame) -> DataFrame:

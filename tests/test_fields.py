@@ -161,3 +161,34 @@ def test_shares_equal_decimal_half_up_rounding(spark):
         exact_frac = (Decimal(row.n) / Decimal(row.t)).quantize(Decimal("0.001"), ROUND_HALF_UP)
         assert row.p == float(exact_pct)
         assert row.f == float(exact_frac)
+
+
+def test_header_and_prefix_tests_agree_with_the_csv_reader(spark):
+    from blotter.functions.fields import csv_record, record_field
+    from blotter.operators.records import has_prefix_line, is_header_line, is_skipped_line
+
+    # Invented field-0 forms, well and badly quoted.
+    firsts = ['ID', '"ID"', 'IDX', ' ID', 'ID ', '"ID', 'ID"', '"I""D"', '"ID"x', 'BR1', '"BR1"',
+              '"BR1', 'BR', '"B""R1"', 'xBR', ' BR1', '"BR1"x', '""', '"', 'B"R', 'BR"1',
+              '"BR' + "w" * 60000]
+    lines = [f + tail for f in firsts for tail in (",C,01/01/2018 01:00:00 AM,B,0,T,D,P,x,y", "")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no long, line string")
+    line = F.col("line")
+    checked = df.select(
+        record_field(csv_record(line, 10), 0).alias("f0"),
+        is_header_line(line).alias("header"),
+        has_prefix_line(line, "BR").alias("prefixed"),
+        is_skipped_line(line, "BR").alias("skipped"),
+        F.size(csv_fields(line)).alias("n"),
+        record_field(csv_record(line, 12), 11).alias("f11"),
+        record_field(csv_record(line, 12), 9).alias("f9"),
+    ).collect()
+    for row in checked:
+        is_header = row.f0 == "ID"
+        is_prefixed = (row.f0 or "").startswith("BR")
+        assert (row.header, row.prefixed, row.skipped) == (is_header, is_prefixed, is_header or is_prefixed)
+        # The field count agrees with what the reader sees: field 9 present, field 11 absent.
+        if row.n >= 10:
+            assert row.n == 10 and row.f11 is None
+        else:
+            assert row.f9 is None
