@@ -170,3 +170,14 @@ def test_totals_do_not_depend_on_batch_boundaries(spark, data_root, scratch, log
     assert len(query.recentProgress) >= 4
     got = [tuple(r) for r in jobs.read_state(spark, out).collect()]
     assert as_bag(got) == as_bag(duckdb_rows(STREAM_STATE_COUNTS_SQL, tables))
+
+
+def test_without_deduplication_every_row_counts(spark, scratch, log_dir):
+    # For sources that deliver each offset once (Kafka), the id state is skipped.
+    write_log_file(golden_frame(spark, GOLDEN_LINES[1:5], 1), log_dir, copies_of_first=1)
+    out = os.path.join(scratch, "out")
+    query = jobs.start_topic(
+        stream_message_log(spark, log_dir), out, "domesticRT", trigger=jobs.AVAILABLE_NOW, dedupe=False
+    )
+    query.awaitTermination()
+    assert snapshot(spark, out, "domesticRT") == [("false", 4), ("true", 1)]
