@@ -14,8 +14,9 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Every edge with the least neighbour of its end `a`."""
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+    """Every edge with the least neighbour of its end `a`. The aggregate is staged, so that
+    Spark can split the join where one end has very many neighbours."""
+    return edges.join(staged(edges.groupBy("a").agg(F.min("b").alias("least"))), "a")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

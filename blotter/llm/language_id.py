@@ -9,8 +9,8 @@ the sets, the fitted model folds into one weight per position and language, and
 a batch of documents is scored by one matrix product.
 
 The model learns from `SAMPLE_ROWS` labelled rows at most, shared evenly by the
-languages and chosen by a hash of `doc_id`; rows of null `lang` or without a
-letter teach nothing. A text that is null or has no letter is `und` with score
+`MOST_LANGUAGES` most frequent languages and chosen by a hash of `doc_id`; rows
+of null `lang` or without a letter teach nothing. A text that is null or has no letter is `und` with score
 0, and so is every text if there was nothing to learn from.
 """
 
@@ -20,14 +20,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.staging import staged
 from blotter.session import table_path
 
 UNDETERMINED = "und"
 POSITIONS = 1 << 15
 SAMPLE_ROWS = 2000
+MOST_LANGUAGES = 500
 LANDMARKS = 400
 RIDGE = 1e-2
 ROWS_AT_ONCE = 128
@@ -95,29 +97,30 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on at most `sample_rows` of `docs (doc_id, text, lang)`."""
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = (
-        docs.filter("lang IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", "lang")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-        .filter(F.col("turn") <= sample_rows)
-        .orderBy("turn", "lang", *order)
-        .limit(sample_rows)
+    labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    sizes = staged(sizes)
+    share = sample_rows / max(sizes.count(), 1)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    sample = (
+        labelled.select("doc_id", "text", "lang")
+        .join(F.broadcast(sizes), "lang")
+        .filter(draw * F.col("count") < share * (1 << 32))
+        .select("text", "lang", draw.alias("draw"))
     )
 
     def run(batches):
         for batch in batches:
-            rows = [(t, x) for t, x in zip(*(batch[c].to_pylist() for c in ("text", "lang"))) if has_letter(t)]
-            flags = [np.packbits(ngram_positions(t)).tobytes() for t, _ in rows]
+            batch = batch.filter(pa.array([has_letter(t) for t in batch["text"].to_pylist()], pa.bool_()))
+            flags = [np.packbits(ngram_positions(t)).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(flags, pa.binary()), pa.array([x for _, x in rows], pa.string())], ["flags", "lang"]
+                [pa.array(flags, pa.binary()), batch["lang"], batch["draw"]], ["flags", "lang", "draw"]
             )
 
-    texts = docs.select("doc_id", "text", "lang").filter("lang IS NOT NULL")
-    sample = texts.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-    rows = sorted(map(tuple, sample.select("text", "lang").mapInArrow(run, "flags binary, lang string").collect()))
-    present = np.array([np.unpackbits(np.frombuffer(x, np.uint8)) for x, _ in rows], np.bool_)
-    return LanguageModel.fit(present, [x for _, x in rows])
+    drawn = sample.mapInArrow(run, "flags binary, lang string, draw long").orderBy("draw", "lang", "flags")
+    rows = sorted((row["lang"], bytes(row["flags"])) for row in drawn.limit(sample_rows).collect())
+    present = np.array([np.unpackbits(np.frombuffer(x, np.uint8)) for _, x in rows], np.bool_)
+    return LanguageModel.fit(present, [lang for lang, _ in rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

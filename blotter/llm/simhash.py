@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
+from blotter.llm.storage import stored
 from blotter.operators.staging import staged
 from blotter.session import table_path
 
@@ -88,7 +89,7 @@ def fingerprint_links(classes: DataFrame, max_bits: int = 2) -> DataFrame:
     references = [xxhash.xxh64_intdigest(b"pivot %d" % n) - (1 << 63) for n in range(PIVOTS)]
     pivots = F.array(*(_distance(F.col("fingerprint"), F.lit(r)).cast("tinyint") for r in references))
     keyed = classes.withColumn("key", F.explode(_block_keys("fingerprint")))
-    crowded = staged(keyed.groupBy("key").count().filter(F.col("count") > CROWDED).select("key"))
+    crowded = stored(keyed.groupBy("key").count().filter(F.col("count") > CROWDED).select("key"), "crowded-keys")
     rows = keyed.withColumn("pivots", pivots)
     if not crowded.isEmpty():
         rows = rows.join(crowded, "key", "left_anti")

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.storage import stored
 from blotter.operators.staging import staged
 from blotter.session import table_path
 
@@ -108,6 +109,7 @@ def mix_sources(docs: DataFrame, **limits) -> DataFrame:
         .agg(F.collect_list(F.struct("mix_pass", (F.col("done") / F.col("passes")).alias("mix_position"))).alias("reads"))
         .select(F.col("source").alias("mix_source"), F.col("block").alias("mix_block"), "reads")
     )
+    plan = stored(plan, "mix-plan")  # a row per source and block, of a size that Spark then knows
     own_block = F.pmod(F.xxhash64(docs["doc_id"]), F.lit(BLOCKS))
     here = docs["source"].eqNullSafe(plan["mix_source"]) & (own_block == plan["mix_block"])
     return docs.join(plan, here).select(*(docs[c] for c in docs.columns), F.inline(plan["reads"]))

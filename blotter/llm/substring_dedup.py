@@ -115,13 +115,16 @@ def _rows_of(docs: DataFrame, columns: list[str], names: str, compute) -> DataFr
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """`(doc_id, spans)`: runs of windows, as `first` and `n`, that an earlier document holds."""
     found = stored(_rows_of(docs, [], "first n anchor h1 h2", lambda t: segments(t, window)), "segments")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y")
-    found = stored(found.join(shared.select("anchor"), "anchor"), "shared-segments")
+    # Aggregates are stored before they are joined, so that Spark can split the joins' hot keys.
+    by_anchor = found.groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
+    shared = stored(by_anchor.filter("x < y").select("anchor"), "shared-anchors")
+    found = stored(found.join(shared, "anchor"), "shared-segments")
     owners = stored(found.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.min("anchor").alias("anchor")), "owners")
-    mixed = owners.groupBy("anchor").agg(F.min("owner").alias("x"), F.max("owner").alias("y")).filter("x < y")
+    by_anchor = owners.groupBy("anchor").agg(F.min("owner").alias("x"), F.max("owner").alias("y"))
+    mixed = stored(by_anchor.filter("x < y").select("anchor"), "mixed-anchors")
     judged = found.join(owners.drop("anchor"), ["h1", "h2"])
     copies = judged.filter("owner < doc_id").select("doc_id", "first", "n")
-    unsure = judged.filter("owner = doc_id").join(mixed.select("anchor"), "anchor").select("doc_id", "first", "n")
+    unsure = judged.filter("owner = doc_id").join(mixed, "anchor").select("doc_id", "first", "n")
     spans = F.collect_list(F.struct("first", "n")).alias("spans")
     single = stored(
         _rows_of(
@@ -133,7 +136,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         "windows",
     )
     first = single.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    late = single.join(first.filter("owner < last"), ["h1", "h2"]).filter("owner < doc_id")
+    repeated = stored(first.filter("owner < last").drop("last"), "repeated-windows")
+    late = single.join(repeated, ["h1", "h2"]).filter("owner < doc_id")
     return copies.union(late.select("doc_id", "first", F.lit(1).cast("long"))).groupBy("doc_id").agg(spans)
 
 
