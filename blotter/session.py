@@ -63,12 +63,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table `name` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    """The cluster's task slots, or None where the session does not expose them
-    (a Spark Connect client)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None

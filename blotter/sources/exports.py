@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from blotter.session import default_parallelism
-
 EXPORT_LINES_SCHEMA = StructType(
     [
         StructField("line_no", LongType(), False),
@@ -23,18 +21,12 @@ EXPORT_LINES_SCHEMA = StructType(
 def read_export_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """An export stored as a Parquet table of `(line_no, line)`; only those columns.
 
-    Parsing a line costs far more than reading it, so when the scan gives
-    fewer tasks than `min_partitions` (default: the cluster's cores), as a
-    table of few large row groups does, the lines are spread over that many
-    partitions first, by a hash of the unique line number (no skew, and the
-    same placement if a task is retried). A large table already scans as
-    many tasks and is read as it is.
+    The table is read as it is split. For an export of few very large row groups,
+    `min_partitions` spreads the lines over that many tasks before they are
+    parsed, which sends all of them over the network once.
     """
     lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
-    wanted = min_partitions or default_parallelism(spark)
-    if wanted and wanted > 1 and lines.rdd.getNumPartitions() < wanted:
-        lines = lines.repartition(wanted, "line_no")
-    return lines
+    return lines.repartition(min_partitions, "line_no") if min_partitions else lines
 
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:

@@ -66,8 +66,7 @@ REPORTS = [
 @pytest.mark.parametrize("report", REPORTS, ids=lambda r: r.__name__)
 def test_reports_scan_the_export_once_and_read_only_the_line(spark, data_root, report):
     path = os.path.join(data_root, "sf0.001", "incident_lines.parquet")
-    # One partition wanted: no spreading step, so the scan is the report's own.
-    df = report(incident_records(read_export_table(spark, path, min_partitions=1)))
+    df = report(incident_records(read_export_table(spark, path)))
     scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
     assert len(scans) <= 1
     for scan in scans:
