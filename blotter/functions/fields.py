@@ -94,14 +94,19 @@ def strip_enclosing_quotes(text: Column) -> Column:
     return F.when(enclosed, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
 
 
+def utf8_text(raw: Column) -> Column:
+    """Bytes as text; bytes that are not UTF-8 become U+FFFD, so one bad message stops nothing."""
+    return F.make_valid_utf8(raw.cast("string"))
+
+
 def clean_payload(raw: Column) -> Column:
     """A single-field message payload as text: outer blanks and one pair of quotes
     removed; NULL when nothing is left."""
-    return F.nullif(strip_enclosing_quotes(F.trim(F.decode(raw, "UTF-8"))), F.lit(""))
+    return F.nullif(strip_enclosing_quotes(F.trim(utf8_text(raw))), F.lit(""))
 
 
 def message_id(key: Column) -> Column:
     """Record id carried in a message key: drops a leading `[`, outer blanks and
     one pair of enclosing quotes."""
-    text = F.regexp_replace(F.decode(key, "UTF-8"), r"^\[", "")
+    text = F.regexp_replace(utf8_text(key), r"^\[", "")
     return strip_enclosing_quotes(F.trim(text))

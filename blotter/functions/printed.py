@@ -36,8 +36,8 @@ def pair_label(line: Column) -> Column:
     ok = line.rlike(PRINTED_PAIR_PATTERN)
     single = F.regexp_extract(line, PRINTED_PAIR_PATTERN, 1)
     double = F.regexp_extract(line, PRINTED_PAIR_PATTERN, 2)
-    single_quoted = F.regexp_extract(line, r"^\(u?(.)", 1) == "'"
-    return F.when(ok, F.when(single_quoted, single).otherwise(double))
+    quote = F.regexp_extract(line, r"^\(u?(.)", 1)
+    return F.when(ok & (quote == "'"), single).when(ok & (quote == '"'), double)
 
 
 def pair_value(line: Column) -> Column:
@@ -46,6 +46,12 @@ def pair_value(line: Column) -> Column:
     return F.when(ok, F.regexp_extract(line, PRINTED_PAIR_PATTERN, 3).cast("double"))
 
 
+def unlabelled_value(line: Column) -> Column:
+    """Number of a pair printed for a missing label, such as `(None, 4)`; else NULL."""
+    number = F.regexp_extract(line, r"^\(None, ([-+.0-9eE]+)\)$", 1)
+    return F.when(number != "", number.cast("double"))
+
+
 # Options that let the JSON reader take a printed list of Python strings:
 # single-quoted elements and backslash escapes such as \' .
 PRINTED_LIST_OPTIONS = {
@@ -54,6 +60,27 @@ PRINTED_LIST_OPTIONS = {
 }
 
 
+# An even number of backslashes: the next one then starts an escape.
+NOT_ESCAPED = r"(?<!\\)((?:\\\\)*)"
+
+
+def json_escapes(text: Column) -> Column:
+    """Python's escapes that JSON lacks, as JSON has them: `\\xNN` becomes `\\u00NN`, and
+    `\\UNNNNNNNN` the character itself."""
+    short = F.regexp_replace(text, NOT_ESCAPED + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    codes = F.array_distinct(F.regexp_extract_all(short, F.lit(NOT_ESCAPED + r"\\U([0-9a-fA-F]{8})"), 2))
+    return F.aggregate(
+        codes,
+        short,
+        lambda done, code: F.regexp_replace(
+            done,
+            F.concat(F.lit(NOT_ESCAPED + r"\\U"), code),
+            F.concat(F.lit("$1"), F.decode(F.unhex(code), "UTF-32")),
+        ),
+    )
+
+
 def printed_list(text: Column) -> Column:
     """Elements of a printed list of strings, e.g. `['1', "O'HARE", 'x']`; NULL if unreadable."""
-    return F.from_json(text, "array<string>", PRINTED_LIST_OPTIONS)
+    readable = F.when(text.rlike(r"\\[xU]"), json_escapes(text)).otherwise(text)
+    return F.from_json(readable, "array<string>", PRINTED_LIST_OPTIONS)

@@ -19,8 +19,7 @@ def half_up_share(n: Column, total: Column, scale: int = 100, places: int = 2) -
     """`scale * n / total` rounded half up to `places` decimals, as a double."""
     unit = 10**places
     numerator = n.cast("long") * (2 * scale * unit) + total.cast("long")
-    denominator = total.cast("long") * 2
-    whole = (numerator - F.pmod(numerator, denominator)) / denominator
+    whole = F.call_function("div", numerator, total.cast("long") * 2)
     return F.when(total == 0, F.lit(0.0)).otherwise(whole / unit).cast("double")
 
 

@@ -9,11 +9,19 @@ and whole records printed as a list of quoted strings).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_wall_clock
-from blotter.functions.fields import clean_payload, csv_record, exact_flag, message_id, record_field
+from blotter.functions.fields import (
+    clean_payload,
+    csv_record,
+    exact_flag,
+    message_id,
+    record_field,
+    utf8_text,
+)
 from blotter.functions.printed import printed_list
 from blotter.operators.records import RECORD_WIDTH, is_header_line
 from blotter.session import run_folder, table_path
@@ -22,6 +30,7 @@ from blotter.sources.messages import (
     DATE_TOPIC,
     FLAG_TOPIC,
     ROW_TOPIC,
+    TOPICS,
     TYPE_TOPIC,
     distinct_messages,
     read_message_log,
@@ -82,6 +91,16 @@ def as_wire(messages: DataFrame) -> DataFrame:
     )
 
 
+def _next_offset(spark: SparkSession, log_dir: str) -> int:
+    """The first offset that no message of the file log has; 0 for a new log."""
+    try:
+        return (read_message_log(spark, log_dir).agg(F.max("offset")).first()[0] or -1) + 1
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return 0
+
+
 def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None = None) -> None:
     """Publish text messages to Kafka (`brokers`) or to a file log (`log_dir`).
 
@@ -90,7 +109,8 @@ def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None
     `topic`, which the Parquet scan pushes down. As a broker would,
     it gives every message a partition (the writing task) and an offset
     growing within it, so readers can tell messages apart; no shuffle is
-    needed for that.
+    needed for that. A log that exists is continued after its highest offset;
+    two publishers must not write to one log at the same time.
     """
     wire = as_wire(messages)
     if brokers:
@@ -103,14 +123,14 @@ def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None
         "value",
         "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, log_dir)).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.decode(F.col("headers")[0]["value"], "UTF-8").cast("long").alias("line_no"),
     )
     # Sorting each task's output by topic clusters row groups per topic, so a
     # reader of one topic skips the others' row groups (no shuffle involved).
-    log.sortWithinPartitions("topic", "offset").write.mode("errorifexists").parquet(log_dir)
+    log.sortWithinPartitions("topic", "offset").write.mode("append").parquet(log_dir)
 
 
 def read_published(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -171,7 +191,7 @@ def with_row_fields(
     Each form is parsed once per row, in its own projection, and only where
     `only` holds.
     """
-    text = F.decode(F.col(value), "UTF-8")
+    text = utf8_text(F.col(value))
     is_object = F.ltrim(text).startswith("{")
     wanted = only if only is not None else F.lit(True)
     object_schema = "struct<" + ",".join(f"{k}:string" for k in ROW_FIELDS) + ">"
@@ -223,3 +243,52 @@ def decode_scalar_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_rows(read_message_log(spark, table_path(tables_dir, "topic_messages")))
+
+
+# --------------------------------------------------------------------------
+# Auditing a log
+# --------------------------------------------------------------------------
+
+
+def message_log_audit(log: DataFrame) -> DataFrame:
+    """Per (topic, partition): rows, messages, offsets lost between the first and the last,
+    messages without a key, re-sent ones, and keys that did not reach all four topics.
+
+    A message is re-sent if its key stands at a lower offset of the same topic
+    and partition. Keys are compared by their bytes. Everything is a keyed
+    aggregate: first per message, then per key, then per partition.
+    """
+    place = ["topic", "partition"]
+    messages = log.groupBy(*place, "offset").agg(F.count("*").alias("copies"), F.first("key").alias("key"))
+    keys = messages.groupBy(*place, "key").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    reached = (
+        log.where(F.col("key").isNotNull() & F.col("topic").isin(*TOPICS))
+        .groupBy("key")
+        .agg(F.count_distinct("topic").alias("n_topics"))
+    )
+    n, keyed = F.col("n_messages"), F.col("key").isNotNull()
+    lacking = keyed & (F.coalesce("n_topics", F.lit(0)) < len(TOPICS))
+    return (
+        keys.join(reached, "key", "left")
+        .groupBy(*place)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(n).alias("n_messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum(F.when(keyed, 0).otherwise(n)).alias("n_no_key"),
+            F.sum(F.when(keyed, n - 1).otherwise(0)).alias("n_resent"),
+            F.count_if(lacking).alias("n_incomplete"),
+        )
+        .withColumn("n_missing", F.col("last_offset") - F.col("first_offset") + 1 - n)
+        .select(*place, "n_rows", "n_messages", "first_offset", "last_offset", "n_missing", "n_no_key", "n_resent", "n_incomplete")
+    )
+
+
+def message_log_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_log_audit(read_message_log(spark, table_path(tables_dir, "topic_messages")))

@@ -14,9 +14,15 @@ ranked AS (
   SELECT *,
          row_number() OVER (PARTITION BY id, CASE WHEN id IS NULL THEN line_no END
                             ORDER BY updated_at DESC NULLS LAST, line_no DESC) AS rn,
-         count(*) OVER (PARTITION BY id, CASE WHEN id IS NULL THEN line_no END) AS versions
+         CASE WHEN id IS NULL THEN line_no END AS own_line
   FROM records
+),
+texts AS (
+  SELECT r.id, r.own_line, count(DISTINCT i.line) AS versions
+  FROM ranked r JOIN incident_lines i USING (line_no) GROUP BY r.id, r.own_line
 )
-SELECT id, line_no, occurred_at, updated_at, block, primary_type, arrest, domestic, versions
-FROM ranked WHERE rn = 1
+SELECT ranked.id, line_no, occurred_at, updated_at, block, primary_type, arrest, domestic, versions
+FROM ranked JOIN texts
+  ON ranked.id IS NOT DISTINCT FROM texts.id AND ranked.own_line IS NOT DISTINCT FROM texts.own_line
+WHERE rn = 1
 """
