@@ -24,6 +24,9 @@ from blotter.sources.exports import read_export_table
 MIN_FIELDS = 10
 MAX_FIELDS = 15
 
+# Fields that must be readable, with the column that holds what was read.
+READ_FIELDS = {"arrest": "arrest", "date": "occurred_at", "domestic": "domestic"}
+
 INCIDENT_COLUMNS = [
     "line_no",
     "id",
@@ -58,14 +61,15 @@ def typed_incidents(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_reasons(records: DataFrame) -> Column:
-    """Why a typed record needs attention: too few fields, a missing or
-    unreadable date, or a flag that is neither `true` nor `false`."""
+    """Why a typed record needs attention, in alphabetical order: too few fields, or a
+    date or flag that is missing or cannot be read."""
     reasons = F.array(
+        *(
+            F.when(F.col(f"{name}_text").isNotNull() & F.col(value).isNull(), F.lit(f"bad_{name}"))
+            for name, value in READ_FIELDS.items()
+        ),
+        *(F.when(F.col(f"{name}_text").isNull(), F.lit(f"missing_{name}")) for name in READ_FIELDS),
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short_row")),
-        F.when(F.col("date_text").isNull(), F.lit("missing_date")),
-        F.when(F.col("date_text").isNotNull() & F.col("occurred_at").isNull(), F.lit("bad_date")),
-        F.when(F.col("arrest").isNull(), F.lit("bad_arrest")),
-        F.when(F.col("domestic").isNull(), F.lit("bad_domestic")),
     )
     return F.filter(reasons, lambda r: r.isNotNull())
 
@@ -172,6 +176,12 @@ def ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_incidents(spark, incidents_path)
 
 
+def quarantined_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest `incident_lines` into a fresh run folder and return what was set aside."""
+    lines = read_export_table(spark, table_path(tables_dir, "incident_lines"))
+    return spark.read.parquet(ingest_export(lines, run_folder(spark, "ingest"))[1])
+
+
 def line_defect_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_export_table(spark, table_path(tables_dir, "incident_lines"))
     return line_defect_counts(lines)

@@ -13,7 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.printed import pair_label, pair_value, printed_pair
+from blotter.functions.printed import pair_label, pair_value, printed_pair, unlabelled_value
+from blotter.functions.shares import fraction
 from blotter.operators.records import incident_records
 from blotter.plans.batch_reports import all_counts, result_rows, summary_from_results
 from blotter.session import run_folder, table_path
@@ -98,11 +99,21 @@ def report_lines(summary: DataFrame) -> list[str]:
     return out
 
 
+def refuse_existing(spark: SparkSession, folders: list[str]) -> None:
+    """Raise if any of `folders` exists, before anything is written."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [hadoop.Path(folder) for folder in folders]
+    if found := [str(path) for path in paths if path.getFileSystem(conf).exists(path)]:
+        raise FileExistsError(f"results are never overwritten; found {', '.join(found)}")
+
+
 def batch_report_job(spark: SparkSession, lines: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
     """Run the historical batch job over export `lines`, writing into `out_dir`.
 
     Returns (result, label, n, pct) read from the counts table it wrote.
     """
+    refuse_existing(spark, [f"{out_dir}/{name}" for name in ("_counts", *RESULTS)])
     records_counts = all_counts(incident_records(lines))
     counts_path = f"{out_dir}/_counts"
     records_counts.write.mode("errorifexists").parquet(counts_path)
@@ -131,10 +142,19 @@ def read_result_files(spark: SparkSession, out_dir: str) -> DataFrame:
     result = F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1)
     line = F.col("value")
     return text.select(
-        result.alias("result"), pair_label(line).alias("label"), pair_value(line).alias("value")
+        result.alias("result"),
+        pair_label(line).alias("label"),
+        F.coalesce(pair_value(line), unlabelled_value(line)).alias("value"),
     )
 
 
+def result_files_read_back_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch job on `incident_lines` and read the files it wrote back."""
+    out_dir = run_folder(spark, "batch-report")
+    batch_report_job(spark, read_export_table(spark, table_path(tables_dir, "incident_lines")), out_dir)
+    return read_result_files(spark, out_dir)
+
+
 def read_saved_results(saved: DataFrame) -> DataFrame:
     """(line_id, run_id, result, label, value) from saved result lines.
 
@@ -149,3 +169,88 @@ def read_saved_results(saved: DataFrame) -> DataFrame:
 def read_saved_results_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved = spark.read.parquet(table_path(tables_dir, "saved_tuples"))
     return read_saved_results(saved)
+
+
+def saved_results_report(
+    saved: DataFrame,
+    k: int = 10,
+    offsets: dict[str, int] | None = None,
+    exclude_years: tuple[str, ...] = (),
+) -> DataFrame:
+    """(run_id, section, rank, label, value): the printed report from saved result lines.
+
+    Each run's year, type and block lines are taken in file order, without the
+    first `offsets[section]` (by default 1 for years and types, as the printed
+    report skips their first line), and `k` are kept; nothing is counted anew.
+    Section `domestic` is the fraction of `true` in each run's domestic counts.
+    """
+    offsets = {"year": 1, "type": 1, "block": 0} | (offsets or {})
+    read = read_saved_results(saved).where(F.col("value").isNotNull())
+    skipped = F.element_at(F.create_map(*(F.lit(x) for pair in offsets.items() for x in pair)), F.col("result"))
+    listed = read.where(F.col("result").isin(*offsets))
+    if exclude_years:
+        year = (F.col("result") == "year") & F.coalesce(F.col("label").isin(*exclude_years), F.lit(False))
+        listed = listed.where(~year)
+    position = F.row_number().over(Window.partitionBy("run_id", "result").orderBy("line_id"))
+    sections = (
+        listed.withColumn("rank", position - skipped)
+        .where(F.col("rank").between(1, k))
+        .select("run_id", F.col("result").alias("section"), "rank", "label", "value")
+    )
+    count = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("value"))), F.lit(0.0)).cast("long")
+    shares = (
+        read.where(F.col("result") == "domestic")
+        .groupBy("run_id")
+        .agg(count("true").alias("t"), count("false").alias("f"))
+        .select(
+            "run_id",
+            F.lit("domestic").alias("section"),
+            F.lit(1).alias("rank"),
+            F.lit("domestic").alias("label"),
+            fraction(F.col("t"), F.col("t") + F.col("f")).alias("value"),
+        )
+    )
+    return sections.unionByName(shares)
+
+
+def saved_results_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return saved_results_report(spark.read.parquet(table_path(tables_dir, "saved_tuples")))
+
+
+def compare_saved_results(saved: DataFrame, fresh: DataFrame) -> DataFrame:
+    """(run_id, result, label, line_id, saved, fresh, change): every saved line of each run
+    beside the value of `fresh (result, label, value)`, and what the run's files lack.
+
+    An empty saved label stands for a missing one.
+    """
+    lines = (
+        read_saved_results(saved)
+        .where(F.col("value").isNotNull())
+        .select("run_id", "result", F.nullif("label", F.lit("")).alias("label"), "line_id", F.col("value").alias("saved"))
+    )
+    runs = F.broadcast(lines.agg(F.collect_set("run_id").alias("runs")))  # one row: the run numbers
+    expected = fresh.join(runs).select(
+        F.explode("runs").alias("run_id"), "result", "label", F.col("value").alias("fresh")
+    )
+    s, f = lines.alias("s"), expected.alias("f")
+    same = (
+        (F.col("s.run_id") == F.col("f.run_id"))
+        & (F.col("s.result") == F.col("f.result"))
+        & F.col("s.label").eqNullSafe(F.col("f.label"))
+    )
+    return s.join(f, same, "full").select(
+        F.coalesce("s.run_id", "f.run_id").alias("run_id"),
+        F.coalesce("s.result", "f.result").alias("result"),
+        F.coalesce("s.label", "f.label").alias("label"),
+        "line_id",
+        "saved",
+        "fresh",
+        (F.col("fresh") - F.col("saved")).alias("change"),
+    )
+
+
+def compare_saved_results_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare `saved_tuples` with a new run of the batch job on `incident_lines`."""
+    value = F.when(F.col("result") == "block", F.col("pct")).otherwise(F.col("n")).cast("double")
+    fresh = batch_report_job_query(spark, tables_dir).select("result", "label", value.alias("value"))
+    return compare_saved_results(spark.read.parquet(table_path(tables_dir, "saved_tuples")), fresh)

@@ -74,9 +74,10 @@ def running_totals(
 ) -> DataFrame:
     """(topic, label, n): running counts of the counted messages of `topic_list`."""
     picked = messages.where(F.col("topic").isin(topic_list)).select(*MESSAGE_COLUMNS)
-    if dedupe:
-        picked = distinct_messages(picked)
-    labels = message_labels(picked, topics)
+    if dedupe:  # after decoding, so that no payload is shuffled
+        labels = distinct_messages(message_labels(picked, topics, carry=("partition", "offset")))
+    else:
+        labels = message_labels(picked, topics)
     totals = labels.groupBy("topic", "label").agg(F.count_if(F.col("counted")).alias("n"))
     return totals.where(F.col("n") > 0)
 
@@ -325,6 +326,20 @@ def stream_top_blocks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, out, "blockRT").select(F.col("label").alias("block"), "n")
 
 
+def stream_snapshot_per_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot of both jobs over the captured log; each file of the log is a micro-batch."""
+    out = run_folder(spark, "stream-snapshots")
+    return snapshot_sequence(spark, table_path(tables_dir, "topic_messages"), out)
+
+
+def stream_share_per_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(batch_id, n_true, n_false, pct): the domestic percentage reported after each micro-batch."""
+    out = _one_topic(spark, tables_dir, "domesticRT", report_share=True)
+    return read_if_present(
+        spark, f"{out}/domestic_share", spark.read.schema(SHARE_SCHEMA).parquet, SHARE_SCHEMA
+    )
+
+
 def stream_state_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-state")
     await_all([state_counts_job(_log(spark, tables_dir), out, trigger=AVAILABLE_NOW)])

@@ -30,8 +30,10 @@ def year_text(year: Column) -> Column:
     return F.lpad(year.cast("string"), 4, "0")
 
 
-def message_labels(messages: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:
-    """(topic, label, counted) for the messages of the four topics.
+def message_labels(
+    messages: DataFrame, topics: TopicNames = TopicNames(), carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """(topic, *carry, label, counted) for the messages of the four topics.
 
     `counted` says whether the message counts towards its label. Callers count
     conditionally and drop labels with no counted message after aggregating;
@@ -43,6 +45,7 @@ def message_labels(messages: DataFrame, topics: TopicNames = TopicNames()) -> Da
     known = messages.where(topic.isin(topics.flag, topics.type, topics.date, topics.row))
     cleaned = known.select(
         "topic",
+        *carry,
         "value",
         message_id(F.col("key")).alias("_id"),
         clean_payload(F.col("value")).alias("_payload"),
@@ -68,7 +71,7 @@ def message_labels(messages: DataFrame, topics: TopicNames = TopicNames()) -> Da
         .otherwise(F.lit(True))
     )
     not_header = ~F.coalesce(F.col("_id") == HEADER_ID, F.lit(False))
-    return decoded.select("topic", label.alias("label"), (not_header & keep).alias("counted"))
+    return decoded.select("topic", *carry, label.alias("label"), (not_header & keep).alias("counted"))
 
 
 def record_labels(records: DataFrame, topics: TopicNames = TopicNames()) -> DataFrame:

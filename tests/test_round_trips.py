@@ -10,16 +10,23 @@ import pytest
 from golden import GOLDEN_LINES, golden_frame
 from pyspark.sql import functions as F
 
+from blotter.functions.printed import printed_list
+from blotter.functions.shares import percent
 from blotter.operators.records import incident_records
 from blotter.plans import batch_reports as br
 from blotter.plans.ingest import ingest_export, line_defect_counts, read_incidents
 from blotter.plans.saved_results import (
     batch_report_job,
+    compare_saved_results,
     read_result_files,
     result_lines,
     result_rows,
+    saved_results_report,
 )
-from blotter.plans.topics import decode_rows, fan_out, publish, read_published
+from blotter.plans.topics import decode_rows, fan_out, message_log_audit, publish, read_published
+from blotter.plans.versions import current_incidents
+from blotter.sources.messages import TOPICS, read_message_log
+from blotter.streaming.jobs import running_totals
 
 
 def test_batch_job_files_read_back_to_its_results(spark, scratch):
@@ -50,11 +57,12 @@ def test_result_files_are_ordered_lines(spark, scratch):
         assert handle.read().splitlines() == ["('001XX A ST', 33.33)", "('002XX B AVE', 11.11)"]
 
 
-def test_batch_job_refuses_to_overwrite(spark, scratch):
-    out = os.path.join(scratch, "run")
-    batch_report_job(spark, golden_frame(spark), out)
-    with pytest.raises(Exception):
-        batch_report_job(spark, golden_frame(spark), out)
+@pytest.mark.parametrize("present", ["_counts", "domestic", "type", "block", "year"])
+def test_batch_job_writes_nothing_if_a_result_exists(spark, scratch, present):
+    os.makedirs(os.path.join(scratch, "run", present))
+    with pytest.raises(FileExistsError, match=present):
+        batch_report_job(spark, golden_frame(spark), os.path.join(scratch, "run"))
+    assert os.listdir(os.path.join(scratch, "run")) == [present]
 
 
 def test_batch_job_prints_report(spark, scratch, capsys):
@@ -115,8 +123,8 @@ def test_ingest_writes_typed_table_and_quarantine(spark, scratch):
     incidents = read_incidents(spark, incidents_path)
     assert incidents.count() == 11
     reasons = {r.id: set(r.reasons) for r in spark.read.parquet(quarantine_path).collect()}
-    assert reasons["9"] == {"missing_date", "bad_arrest", "bad_domestic"}
-    assert reasons["11"] == {"short_row", "bad_arrest", "bad_domestic"}
+    assert reasons["9"] == {"missing_date", "missing_arrest", "missing_domestic"}
+    assert reasons["11"] == {"short_row", "missing_arrest", "missing_domestic"}
     assert "1" not in reasons
 
 
@@ -137,3 +145,80 @@ def test_line_defect_counts_on_golden(spark):
         "repeated_line": 1,
         "repeated_id": 3,
     }
+
+
+def test_python_escapes_read_back(spark):
+    # Made-up texts with characters that Python prints as escapes.
+    texts = ["001XX\xa0A ST", "a\x07b\xad\xad", "tag\U000e0001!", r"C:\x41 \\U0000000a", "it's \"so\"", "\u200b\n\t"]
+    frame = spark.createDataFrame([(str(texts),)], "text string")
+    assert frame.select(printed_list(F.col("text"))).first()[0] == texts
+
+
+def test_a_log_can_be_continued(spark, scratch):
+    log = os.path.join(scratch, "log")
+    for _ in range(2):
+        publish(fan_out(golden_frame(spark)), log_dir=log)
+    messages = read_message_log(spark, log)
+    assert messages.select("topic", "partition", "offset").distinct().count() == messages.count()
+    once = publish_counts(spark, os.path.join(scratch, "once"))
+    totals = running_totals(messages, list(TOPICS))
+    assert {(r.topic, r.label): r.n for r in totals.collect()} == {k: 2 * n for k, n in once.items()}
+
+
+def publish_counts(spark, log):
+    publish(fan_out(golden_frame(spark)), log_dir=log)
+    totals = running_totals(read_message_log(spark, log), list(TOPICS))
+    return {(r.topic, r.label): r.n for r in totals.collect()}
+
+
+def test_bytes_that_are_not_text_stop_nothing(spark):
+    # Made-up messages; the first payload is deliberately not UTF-8.
+    rows = [(b"['1'", value, "type2k18", 0, n) for n, value in enumerate([b" '\xff\xfe'", b" 'THEFT'", b" 'THEFT'"])]
+    frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    assert {r.label: r.n for r in running_totals(frame, ["type2k18"]).collect()} == {"\ufffd\ufffd": 1, "THEFT": 2}
+
+
+def test_files_of_a_run_read_back_with_missing_labels(spark, scratch):
+    lines = golden_frame(spark, GOLDEN_LINES + ["77,C,01/01/2016 01:00:00 AM,,0,,D,P,true,false"])
+    rows = batch_report_job(spark, lines, os.path.join(scratch, "run"))
+    expected = {(r.result, r.label, float(r.pct if r.result == "block" else r.n)) for r in rows.collect()}
+    found = read_result_files(spark, os.path.join(scratch, "run")).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_large_shares_are_exact(spark):
+    row = spark.range(1).select(percent(F.lit(2_946_300_000_001), F.lit(3_000_000_000_000)).alias("p")).first()
+    assert row.p == 98.21
+
+
+def test_a_repeated_line_is_no_new_version(spark):
+    repeated = golden_frame(spark, GOLDEN_LINES + [GOLDEN_LINES[1]])
+    assert {r.versions for r in current_incidents(incident_records(repeated)).collect()} == {
+        r.versions for r in current_incidents(incident_records(golden_frame(spark))).collect()
+    }
+
+
+def test_audit_of_a_small_log(spark):
+    # Made-up log: a copy, a gap, a re-sent key, a null key, and a key on one topic only.
+    rows = [("type2k18", 0, o, k) for o, k in [(3, b"a"), (3, b"a"), (4, b"a"), (6, b"b"), (7, None)]]
+    rows += [(t, 1, 0, b"a") for t in TOPICS if t != "type2k18"]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary")
+    found = {(r.topic, r.partition): tuple(r)[2:] for r in message_log_audit(log).collect()}
+    assert found["type2k18", 0] == (5, 4, 3, 7, 1, 1, 1, 1)
+    assert found["crime2k18", 1] == (1, 1, 0, 0, 0, 0, 0, 0)
+
+
+def test_saved_files_reported_and_compared(spark):
+    # Made-up lines of one earlier run.
+    lines = [("year", "('2001', 5)"), ("year", "('2002', 7)"), ("year", "('2003', 1)"), ("block", "('', 2.5)")]
+    lines += [("domestic", "('false', 2)"), ("domestic", "('true', 1)"), ("type", "broken")]
+    saved = spark.createDataFrame(
+        [(n, 1, result, "part-0", line) for n, (result, line) in enumerate(lines)],
+        "line_id long, run_id int, result string, part_file string, line string",
+    )
+    report = {tuple(r) for r in saved_results_report(saved, k=1, exclude_years=("2001",)).collect()}
+    assert report == {(1, "year", 1, "2003", 1.0), (1, "block", 1, "", 2.5), (1, "domestic", 1, "domestic", 0.333)}
+    fresh = spark.createDataFrame([("year", "2002", 9.0), ("block", None, 2.5), ("type", "T", 1.0)], "result string, label string, value double")
+    changes = {(r.result, r.label, r.line_id, r.change) for r in compare_saved_results(saved, fresh).collect()}
+    assert {("year", "2002", 1, 2.0), ("block", None, 3, 0.0), ("type", "T", None, None), ("year", "2001", 0, None)} <= changes
+    assert len(changes) == 7
