@@ -39,7 +39,8 @@ WORDS = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 SLICE_CHARS = 1 << 16
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
+ROWS_AT_ONCE = 1024
 CACHED_CHARS = 64
 NO_RANK = 1 << 30
 
@@ -265,7 +266,7 @@ def round_trip_digests(docs: DataFrame, codec: BpeCodec, keep_ids: bool = False)
         return count, of_ids.hexdigest(), of_text.hexdigest(), b"".join(kept)
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(n, ROWS_AT_ONCE) for b in batches for n in range(0, len(b), ROWS_AT_ONCE)):
             rows = [digests(text.as_py()) for text in batch["text"]]
             columns = [pa.array([row[n] for row in rows], k) for n, k in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", *names])
