@@ -28,6 +28,7 @@ from blotter.session import table_path
 SCALE = 64
 BLOCK_ROWS = 1024
 SEGMENTS = (4, 16)
+MARGIN = 1e-6
 
 
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -62,21 +63,21 @@ def best_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Da
     ids, q, x = vectors["vec_id"].to_numpy(), _matrix(queries["v"], width), _matrix(vectors["v"], width)
     levels = [(segment_summary(q, n), segment_summary(x, n)) for n in SEGMENTS]
     coarse = levels[0][0] @ levels[0][1].T
+    own = np.searchsorted(ids, queries["vec_id"], "left"), np.searchsorted(ids, queries["vec_id"], "right")
     found = []
-    for row, query_id in enumerate(queries["vec_id"]):
-        others = np.flatnonzero(ids != query_id)
-        bounds = coarse[row, others]
-        # Exact scores of the most promising vectors set the score to beat.
-        first = others[np.argpartition(-bounds, k - 1)[:k]] if len(others) > k else others
-        to_beat = (x[first] @ q[row]).min() if len(first) == k else -np.inf
-        left = others[bounds >= to_beat - 1e-6 * (1 + np.abs(bounds))]
+    for row, (bounds, start, end) in enumerate(zip(coarse, *own)):
+        bounds[start:end] = to_beat = -np.inf  # a query doesn't find itself
+        if len(ids) - (end - start) > k:  # exact scores of the most promising vectors set the score to beat
+            to_beat = (x[np.argpartition(-bounds, k - 1)[:k]] @ q[row]).min()
+        slack = MARGIN * (1 + abs(to_beat)) if np.isfinite(to_beat) else 0  # for rounding in the bounds
+        left = np.flatnonzero((bounds > -np.inf) & (bounds >= to_beat - slack))
         for of_queries, of_vectors in levels[1:]:
-            bounds = of_vectors[left] @ of_queries[row]
-            left = left[bounds >= to_beat - 1e-6 * (1 + np.abs(bounds))]
+            left = left[of_vectors[left] @ of_queries[row] >= to_beat - slack]
         scores = x[left] @ q[row]
         best = np.argsort(-scores, kind="stable")[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[left[best]], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found.append((np.full(len(best), queries["vec_id"].iloc[row]), ids[left[best]], scores[best]))
+    columns = [np.concatenate(c) for c in zip(*found)] or [[], [], []]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
