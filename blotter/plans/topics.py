@@ -76,6 +76,14 @@ def fan_out(lines: DataFrame) -> DataFrame:
     )
 
 
+def quoted(messages: DataFrame) -> DataFrame:
+    """Text messages with keys and single fields in quotes. Readers trim and unquote what
+    they get, so blanks around a field survive only inside quotes."""
+    enclosed = lambda text: F.concat(F.lit("'"), text, F.lit("'"))
+    value = F.when(F.col("topic") == ROW_TOPIC, F.col("value")).otherwise(enclosed(F.col("value")))
+    return messages.withColumns({"key": enclosed(F.col("key")), "value": value})
+
+
 def as_wire(messages: DataFrame) -> DataFrame:
     """Text messages as the wire form: UTF-8 key and value, the line number as a header."""
     return messages.select(
@@ -94,7 +102,7 @@ def as_wire(messages: DataFrame) -> DataFrame:
 def _next_offset(spark: SparkSession, log_dir: str) -> int:
     """The first offset that no message of the file log has; 0 for a new log."""
     try:
-        return (read_message_log(spark, log_dir).agg(F.max("offset")).first()[0] or -1) + 1
+        return read_message_log(spark, log_dir).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise

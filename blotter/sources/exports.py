@@ -29,6 +29,17 @@ def read_export_table(spark: SparkSession, path: str, min_partitions: int | None
     return lines.repartition(min_partitions, "line_no") if min_partitions else lines
 
 
+def stream_export_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet files of `(line_no, line)` at `path` as a stream; new files are new lines."""
+    return spark.readStream.schema(EXPORT_LINES_SCHEMA).parquet(path)
+
+
+def stream_export_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The `line`s of CSV text files as they arrive in `folder`. A file must be complete when
+    it appears there (write it elsewhere and move it)."""
+    return spark.readStream.text(folder).select(F.col("value").alias("line"))
+
+
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """An export as CSV text files, one row per physical line.
 

@@ -29,8 +29,10 @@ from pyspark.sql.types import (
 )
 
 from blotter.operators.records import incident_records
+from blotter.plans.ingest import INCIDENT_COLUMNS, typed_incidents
+from blotter.plans.topics import fan_out, publish, quoted
 from blotter.session import run_folder, table_path
-from blotter.sources.exports import EXPORT_LINES_SCHEMA
+from blotter.sources.exports import stream_export_table, stream_export_text
 from blotter.sources.messages import (
     DATE_TOPIC,
     FLAG_TOPIC,
@@ -182,6 +184,40 @@ def feed_snapshots_job(
     return start_totals_query(totals, sink, "feed", trigger)
 
 
+def text_ingest_job(
+    spark: SparkSession, folder: str, out_dir: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Watch `folder` for CSV export files: one query appends their records to the typed table
+    `incidents`, another keeps the four snapshots current.
+
+    The table is written by Spark's file sink, whose log of finished files makes
+    every record appear exactly once, also after a restart.
+    """
+    lines = stream_export_text(spark, folder)
+    table = (
+        typed_incidents(lines)
+        .select(*INCIDENT_COLUMNS[1:])
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/incidents")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/incidents")
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+    return [table, feed_snapshots_job(lines, out_dir, trigger)]
+
+
+def append_and_count(lines: DataFrame, log_dir: str, out_dir: str) -> None:
+    """Bring the totals in `out_dir` up to date with a file log, publish an export to that log,
+    and count on from the checkpoint: only the new messages are read then."""
+
+    def count() -> None:
+        await_all([state_counts_job(stream_message_log(lines.sparkSession, log_dir), out_dir)])
+
+    count()
+    publish(quoted(fan_out(lines)), log_dir=log_dir)
+    count()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to stop; raises if one failed."""
     for query in queries:
@@ -266,6 +302,21 @@ def snapshot_sequence(
     return read_history(spark, out_dir)
 
 
+def share_sequence(spark: SparkSession, log_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """(batch_id, n_true, n_false, pct): count the flag topic of a message log folder,
+    `files_per_batch` new files per micro-batch, and return what each micro-batch reported."""
+    messages = stream_message_log(spark, log_dir, max_files_per_trigger=files_per_batch)
+    await_all([start_topic(messages, out_dir, "domesticRT", report_share=True, keep_history=True)])
+    read = spark.read.schema(SHARE_SCHEMA).parquet
+    shares = read_if_present(spark, f"{out_dir}/domestic_share", read, SHARE_SCHEMA)
+    return shares.select(*SHARE_SCHEMA.names)
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed table of `text_ingest_job`."""
+    return spark.read.parquet(f"{out_dir}/incidents").select(*INCIDENT_COLUMNS[1:])
+
+
 def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """(topic, label, n): every running total kept by `state_counts_job`."""
     return read_if_present(
@@ -333,11 +384,9 @@ def stream_snapshot_per_batch_query(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_share_per_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(batch_id, n_true, n_false, pct): the domestic percentage reported after each micro-batch."""
-    out = _one_topic(spark, tables_dir, "domesticRT", report_share=True)
-    return read_if_present(
-        spark, f"{out}/domestic_share", spark.read.schema(SHARE_SCHEMA).parquet, SHARE_SCHEMA
-    )
+    """The domestic percentage after each micro-batch; each file of the log is a micro-batch."""
+    out = run_folder(spark, "stream-share")
+    return share_sequence(spark, table_path(tables_dir, "topic_messages"), out)
 
 
 def stream_state_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,8 +397,6 @@ def stream_state_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_feed_snapshots_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-feed")
-    lines = spark.readStream.schema(EXPORT_LINES_SCHEMA).parquet(
-        exact_path(table_path(tables_dir, "feed_lines"))
-    )
+    lines = stream_export_table(spark, exact_path(table_path(tables_dir, "feed_lines")))
     await_all([feed_snapshots_job(lines, out, trigger=AVAILABLE_NOW)])
     return snapshots_table(spark, out, ["domesticRT", "typeRT", "yearRT", "blockRT"])

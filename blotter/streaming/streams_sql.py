@@ -6,7 +6,7 @@ statement counts the whole message log (or export) at once.
 
 from __future__ import annotations
 
-from blotter.plans.batch_reports_sql import _half_up, _wall_clock, parsed_lines_cte
+from blotter.plans.batch_reports_sql import ALL_COUNTS_SQL, _half_up, _wall_clock, parsed_lines_cte
 from blotter.plans.topics_sql import _ELEMENT, _strip_quotes
 
 # Counted (topic, label) rows of the message log, each message once.
@@ -76,7 +76,7 @@ SELECT 'yearRT' AS snapshot, label, n FROM {_top('year2k18', False)}
 UNION ALL SELECT 'blockRT', label, n FROM {_top('block2k18P')}
 """
 
-STREAM_FEED_SNAPSHOTS_SQL = f"""WITH {parsed_lines_cte("feed_lines").strip()},
+_FEED_STATE_CTE = f"""WITH {parsed_lines_cte("feed_lines").strip()},
 records AS (
   SELECT *, CAST(year(occurred_at) AS INTEGER) AS year FROM typed
   WHERE id IS DISTINCT FROM 'ID'),
@@ -87,8 +87,25 @@ labels AS (
   WHERE year IS NOT NULL
   UNION ALL SELECT 'block2k18P', block FROM records WHERE flagged),
 state AS (SELECT topic, label, count(*) AS n FROM labels GROUP BY topic, label)
+"""
+
+FEED_STATE_SQL = _FEED_STATE_CTE + "SELECT topic, label, n FROM state"
+
+STREAM_FEED_SNAPSHOTS_SQL = _FEED_STATE_CTE + f"""
 SELECT 'domesticRT' AS snapshot, label, n FROM {_top('crime2k18', False, None)}
 UNION ALL SELECT 'typeRT', label, n FROM {_top('type2k18')}
 UNION ALL SELECT 'yearRT', label, n FROM {_top('year2k18', False)}
 UNION ALL SELECT 'blockRT', label, n FROM {_top('block2k18P')}
 """
+
+TOTALS_TO_DATE_SQL = f"""
+WITH past AS ({ALL_COUNTS_SQL}),
+now AS (
+  SELECT CASE topic WHEN 'crime2k18' THEN 'domestic' WHEN 'type2k18' THEN 'type'
+                    WHEN 'block2k18P' THEN 'block' ELSE 'year' END AS dimension, label, n
+  FROM ({STREAM_STATE_COUNTS_SQL}))
+SELECT coalesce(p.dimension, q.dimension) AS dimension, coalesce(p.label, q.label) AS label,
+       coalesce(p.n, 0) AS n_history, coalesce(q.n, 0) AS n_live, coalesce(p.n, 0) + coalesce(q.n, 0) AS n
+FROM (SELECT * FROM past WHERE dimension <> 'total') p
+FULL JOIN now q ON p.dimension = q.dimension AND p.label IS NOT DISTINCT FROM q.label
+"""
