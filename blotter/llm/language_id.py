@@ -16,10 +16,9 @@ of null `lang` or without a letter teach nothing. A text that is null or has no
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ MOST_LANGUAGES = 500
 LANDMARKS = 400
 RIDGE = 1e-2
 ROWS_AT_ONCE = 128
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def has_letter(text: str | None) -> bool:

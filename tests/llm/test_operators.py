@@ -138,11 +138,11 @@ def test_languages_are_told_apart(spark):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmèß"}
     word = lambda lang: "".join(rng.choices(letters[lang], k=5))
     rows = [(n, " ".join(word(lang) for _ in range(20)), lang) for n in range(300) for lang in [sorted(letters)[n % 3]]]
-    docs = spark.createDataFrame([*rows, (900, "123 $$", "aa"), (901, None, "aa")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, "123 $$", "aa"), (901, None, "aa"), (902, "² ½ Ⅷ _", "aa")], "doc_id long, text string, lang string")
     model = language_id.fit_languages(docs.filter(~language_id.held_out(5, 0)))
     found = {r.doc_id: r for r in language_id.identify_languages(docs, model).collect()}
     assert all(found[n].lang_pred == lang and 0 <= found[n].score <= 1 for n, _, lang in rows)
-    assert {found[900].lang_pred, found[901].lang_pred} == {"und"}
+    assert {found[n].lang_pred for n in (900, 901, 902)} == {"und"}
 
 
 def test_quality_scores_on_held_out_documents(spark, data_root):
