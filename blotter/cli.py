@@ -7,6 +7,7 @@
     stream-domestic-type TOPIC TOPIC   domestic and type totals every 4 seconds
     stream-year-block    TOPIC TOPIC   year and block totals every 7 seconds
     stream-feed   EXPORT_DIR OUT       the four snapshots straight from export files
+    stream-ingest EXPORT_DIR OUT       typed table and snapshots from arriving CSV text files
 
 EXPORT is a Parquet table of (line_no, line) rows, or CSV text with --text.
 Streaming commands read Kafka with --brokers, or a message-log folder with --log.
@@ -23,7 +24,7 @@ from blotter.plans.ingest import ingest_export, line_defect_counts
 from blotter.plans.saved_results import batch_report_job
 from blotter.plans.topics import fan_out, publish
 from blotter.session import STREAMING_STATE_CONF, build_session
-from blotter.sources.exports import EXPORT_LINES_SCHEMA, read_export_table, read_export_text
+from blotter.sources.exports import read_export_table, read_export_text, stream_export_table, stream_export_text
 from blotter.sources.messages import stream_kafka, stream_message_log
 from blotter.streaming import jobs
 
@@ -48,6 +49,10 @@ def _parser() -> argparse.ArgumentParser:
         if name != "validate":
             cmd.add_argument("out")
         cmd.add_argument("--text", action="store_true", help="EXPORT is CSV text files")
+        if name == "batch-report":
+            cmd.add_argument("--top", type=int, default=10, help="rows per section of the printed report")
+            cmd.add_argument("--offset", type=int, default=0, help="rows that each section skips")
+            cmd.add_argument("--exclude-year", action="append", default=[], help="year to leave out of the report")
 
     pub = sub.add_parser("publish")
     pub.add_argument("export")
@@ -64,10 +69,13 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--log")
         cmd.add_argument("--once", action="store_true", help="process what is there, then stop")
 
-    feed = sub.add_parser("stream-feed")
-    feed.add_argument("export_dir", help="folder receiving Parquet files of (line_no, line)")
-    feed.add_argument("out")
-    feed.add_argument("--once", action="store_true")
+    for name in ("stream-feed", "stream-ingest"):
+        feed = sub.add_parser(name)
+        feed.add_argument("export_dir", help="folder that receives export files")
+        feed.add_argument("out")
+        feed.add_argument("--once", action="store_true")
+        if name == "stream-feed":
+            feed.add_argument("--text", action="store_true", help="the files are CSV text, not Parquet")
     return parser
 
 
@@ -77,7 +85,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"blotter-{args.command}", **(STREAMING_STATE_CONF if streaming else {}))
 
     if args.command == "batch-report":
-        batch_report_job(spark, _lines(spark, args), args.out)
+        years = tuple(args.exclude_year)
+        batch_report_job(spark, _lines(spark, args), args.out, args.top, args.offset, years)
     elif args.command == "ingest":
         ingest_export(_lines(spark, args), args.out)
     elif args.command == "validate":
@@ -99,10 +108,17 @@ def main(argv: list[str] | None = None) -> int:
         else:
             spark.streams.awaitAnyTermination()
     elif args.command == "stream-feed":
-        lines = spark.readStream.schema(EXPORT_LINES_SCHEMA).parquet(args.export_dir)
+        lines = (stream_export_text if args.text else stream_export_table)(spark, args.export_dir)
         trigger = jobs.AVAILABLE_NOW if args.once else jobs.DOMESTIC_TYPE_TRIGGER
         query = jobs.feed_snapshots_job(lines, args.out, trigger)
         query.awaitTermination()
+    elif args.command == "stream-ingest":
+        trigger = jobs.AVAILABLE_NOW if args.once else jobs.DOMESTIC_TYPE_TRIGGER
+        queries = jobs.text_ingest_job(spark, args.export_dir, args.out, trigger)
+        if args.once:
+            jobs.await_all(queries)
+        else:
+            spark.streams.awaitAnyTermination()
     return 0
 
 

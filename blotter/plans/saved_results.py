@@ -108,9 +108,18 @@ def refuse_existing(spark: SparkSession, folders: list[str]) -> None:
         raise FileExistsError(f"results are never overwritten; found {', '.join(found)}")
 
 
-def batch_report_job(spark: SparkSession, lines: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+def batch_report_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    k: int = 10,
+    offset: int = 0,
+    exclude_years: tuple[str, ...] = (),
+) -> DataFrame:
     """Run the historical batch job over export `lines`, writing into `out_dir`.
 
+    The printed report leaves out `exclude_years`, skips `offset` rows of each
+    section and lists the next `k`; the result files always hold everything.
     Returns (result, label, n, pct) read from the counts table it wrote.
     """
     refuse_existing(spark, [f"{out_dir}/{name}" for name in ("_counts", *RESULTS)])
@@ -119,7 +128,8 @@ def batch_report_job(spark: SparkSession, lines: DataFrame, out_dir: str, k: int
     records_counts.write.mode("errorifexists").parquet(counts_path)
     rows = result_rows(spark.read.parquet(counts_path))
     write_result_files(result_lines(rows), out_dir)
-    for text in report_lines(summary_from_results(rows, k)):
+    excluded = (F.col("result") == "year") & F.coalesce(F.col("label").isin(*exclude_years), F.lit(False))
+    for text in report_lines(summary_from_results(rows.where(~excluded), k, offset)):
         print(text)
     return rows
 

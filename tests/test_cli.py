@@ -42,7 +42,7 @@ def test_publish_then_stream_once(spark, scratch):
             assert handle.read().splitlines()[: len(first_rows)] == first_rows
 
 
-def test_batch_report_from_csv_text(spark, scratch):
+def test_batch_report_from_csv_text(spark, scratch, capsys):
     from golden import GOLDEN_LINES
 
     from blotter.operators.records import incident_records
@@ -56,4 +56,8 @@ def test_batch_report_from_csv_text(spark, scratch):
     lines = read_export_text(spark, text_dir)
     assert lines.select("line_no").distinct().count() == len(GOLDEN_LINES)
     assert [tuple(r) for r in br.incident_total(incident_records(lines)).collect()] == [(9,)]
-    assert main(["batch-report", text_dir, os.path.join(scratch, "out"), "--text"]) == 0
+    capsys.readouterr()
+    options = ["--text", "--top", "1", "--offset", "1", "--exclude-year", "2015"]
+    assert main(["batch-report", text_dir, os.path.join(scratch, "out"), *options]) == 0
+    years = capsys.readouterr().out.split("\n\n")[0]
+    assert "'2017'" in years and "2015" not in years and "'2016'" not in years

@@ -9,7 +9,9 @@ import pytest
 from golden import A, B, GOLDEN_LINES, Z, golden_frame
 from messages import write_log_file
 
-from blotter.sources.messages import stream_message_log
+from blotter.cli import main
+from blotter.plans.topics import fan_out, publish
+from blotter.sources.messages import read_message_log, stream_message_log
 from blotter.streaming import jobs
 from blotter.streaming.snapshots import read_snapshot
 
@@ -181,3 +183,48 @@ def test_without_deduplication_every_row_counts(spark, scratch, log_dir):
     )
     query.awaitTermination()
     assert snapshot(spark, out, "domesticRT") == [("false", 4), ("true", 1)]
+
+
+def test_share_of_every_micro_batch_is_kept(spark, scratch, log_dir):
+    body = GOLDEN_LINES[1:]
+    write_log_file(golden_frame(spark, body[:4], 1), log_dir)
+    write_log_file(golden_frame(spark, body[4:], 5), log_dir)
+    shares = jobs.share_sequence(spark, log_dir, os.path.join(scratch, "out")).orderBy("batch_id")
+    counted = [(r.batch_id, r.n_true + r.n_false) for r in shares.collect()]
+    assert [batch for batch, _ in counted] == [0, 1] and counted[1][1] == 9
+    assert shares.collect()[1].pct == 44.44
+
+
+def test_totals_go_on_over_an_appended_export(spark, scratch, log_dir):
+    # Invented records; the type ends in a blank and the flag of the second starts with one.
+    lines = [
+        "51,C,03/01/2018 01:00:00 AM,B1,0,BATTERY ,D,P,true,true",
+        "52,C,03/01/2018 01:00:00 AM,B1,0,BATTERY,D,P,true, true",
+    ]
+    publish(fan_out(golden_frame(spark, lines[1:], 2)).where("topic = 'type2k18'"), log_dir=log_dir)  # offset 0
+    out = os.path.join(scratch, "out")
+    jobs.append_and_count(golden_frame(spark, lines, 1), log_dir, out)
+    log = read_message_log(spark, log_dir)
+    assert log.count() == log.select("topic", "partition", "offset").distinct().count() == 9
+    state = {(r.topic, r.label): r.n for r in jobs.read_state(spark, out).collect()}
+    assert state == {
+        ("type2k18", "BATTERY"): 2,
+        ("type2k18", "BATTERY "): 1,
+        ("crime2k18", "true"): 1,
+        ("year2k18", "2018"): 2,
+        ("block2k18P", "B1"): 2,
+    }
+
+
+def test_text_files_are_ingested_once_each(spark, scratch):
+    folder, out = os.path.join(scratch, "arrivals"), os.path.join(scratch, "out")
+    os.makedirs(folder)
+    for n, lines in enumerate((GOLDEN_LINES[:5], GOLDEN_LINES[5:]), 1):
+        with open(os.path.join(folder, f"{n}.csv"), "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+        assert main(["stream-ingest", folder, out, "--once"]) == 0  # the second run resumes
+        seen = [line for line in GOLDEN_LINES[1 : 5 if n == 1 else None] if line]
+        assert jobs.read_ingested(spark, out).count() == len(seen)
+        assert sum(n for _, n in snapshot(spark, out, "typeRT")) == len(seen)
+    assert main(["stream-feed", folder, os.path.join(scratch, "feed"), "--text", "--once"]) == 0
+    assert snapshot(spark, os.path.join(scratch, "feed"), "typeRT") == snapshot(spark, out, "typeRT")
