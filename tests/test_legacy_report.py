@@ -1,72 +1,99 @@
-"""The old console report, checked against a plain-Python rebuild on the invented export."""
+"""The old console report over the invented export, against its text written out."""
 
 from __future__ import annotations
 
-from collections import Counter
-
 from golden import GOLDEN_LINES, golden_frame
 
 from blotter.plans.legacy import legacy_report_text, positional_results
 
+# The header counts as a line: its year is blank, its block is `Block`, its type `Type`.
+# Each section's first year and type are skipped, as is every lower-case `u`, and the
+# eleventh type does not fit. Rows 7 and 8 have quoted commas, which shift their flags.
+REPORT = """\
+FINISHING REPORT[1/4].......
 
-def half_up(n: int, total: int, scale: int, places: int) -> float:
-    unit = 10**places
-    return ((2 * scale * unit * n + total) // (2 * total)) / unit
-
-
-def brute_force_report(lines: list[str]) -> list[str]:
-    """The report rebuilt row by row in Python, for a handful of lines."""
-    kept = [line for line in lines if not line.startswith("BR")]
-    pieces = [line.split(",") for line in kept]
-
-    def piece(p, i):
-        return p[i] if i < len(p) else None
-
-    types = Counter(piece(p, 5) for p in pieces)
-    blocks = Counter(piece(p, 3) for p in pieces if "false" not in (piece(p, 8) or ""))
-    years = Counter(
-        piece(p, 2).split(" ")[0][6:10]
-        for p in pieces
-        if piece(p, 2) is not None and piece(p, 2) not in "2018"
-    )
-    flags = Counter(piece(p, 9) for p in pieces if piece(p, 9) in ("true", "false"))
-
-    def shown(label, number):
-        text = f"('{label}', {number})" if "'" not in label else f'("{label}", {number})'
-        return text.replace("u", "")
-
-    year_rows = sorted(years.items())[1:11]
-    type_rows = sorted(types.items(), key=lambda kv: (-kv[1], kv[0]))[1:11]
-    pct = {b: half_up(n, len(kept), 100, 2) for b, n in blocks.items()}
-    block_rows = sorted(blocks.items(), key=lambda kv: (-pct[kv[0]], -kv[1], kv[0]))[:10]
-
-    out = []
-    for i in range(1, 5):
-        out += [f"FINISHING REPORT[{i}/4].......", ""]
-    out.append("")
-    sections = [
-        ("------NUMBER OF CRIMES SORTED BY YEAR-----", [shown(k, v) for k, v in year_rows]),
-        ("-------MOST FREQUENT CRIMES REPORT--------", [shown(k, v) for k, v in type_rows]),
-        ("-------MOST DANGEROUS PLACES REPORT-------", [shown(k, pct[k]) for k, _ in block_rows]),
-    ]
-    for banner, rows in sections:
-        out += [banner, "---------------  START  ------------------", ""]
-        for rank, row in enumerate(rows, 1):
-            out += [f"{rank}    {row}", ""]
-        out += ["------------  END OF REPORT  -------------", "", ""]
-    share = half_up(flags["true"], flags["true"] + flags["false"], 1, 3)
-    out += ["-------PERCENTAGE OF DOMESTIC VIOLENCE-------", ""]
-    out += [f"DOMESTIC VIOLENCE [%]:  {share}%", ""]
-    out += ["---------------END OF REPORT-----------------"]
-    return out
-
-
-def test_report_matches_row_by_row_rebuild(spark):
-    # Extra invented rows: a type with a lower-case u, and more years and types.
+FINISHING REPORT[2/4].......
+
+FINISHING REPORT[3/4].......
+
+FINISHING REPORT[4/4].......
+
+
+------NUMBER OF CRIMES SORTED BY YEAR-----
+---------------  START  ------------------
+
+1    ('2011', 1)
+
+2    ('2012', 1)
+
+3    ('2013', 1)
+
+4    ('2014', 1)
+
+5    ('2015', 1)
+
+6    ('2016', 3)
+
+7    ('2017', 3)
+
+8    ('2018', 4)
+
+------------  END OF REPORT  -------------
+
+
+-------MOST FREQUENT CRIMES REPORT--------
+---------------  START  ------------------
+
+1    ('ASSAULT', 2)
+
+2    ('BATTERY', 2)
+
+3    ('BURGLARY', 1)
+
+4    ('Bs 1', 1)
+
+5    ('Bs 2', 1)
+
+6    ('Bs 3', 1)
+
+7    ('Bs 4', 1)
+
+8    ('Bs 5', 1)
+
+9    ('Bs 6', 1)
+
+10    ('Bs 7', 1)
+
+------------  END OF REPORT  -------------
+
+
+-------MOST DANGEROUS PLACES REPORT-------
+---------------  START  ------------------
+
+1    ('004XX Q ST', 41.18)
+
+2    ('001XX A ST', 17.65)
+
+3    ('002XX B AVE', 11.76)
+
+4    ('003XX C RD', 5.88)
+
+5    ('Block', 5.88)
+
+------------  END OF REPORT  -------------
+
+
+-------PERCENTAGE OF DOMESTIC VIOLENCE-------
+
+DOMESTIC VIOLENCE [%]:  0.143%
+
+---------------END OF REPORT-----------------"""
+
+
+def test_report_is_printed_line_for_line(spark):
+    # Seven more invented rows, in one block, each with a year and a type of its own.
     lines = GOLDEN_LINES + [
-        f"{20 + i},C,03/0{i}/20{10 + i} 01:00:00 AM,00{i}XX Q ST,0,Burglary {i},D,P,true,false,x"
-        for i in range(1, 9)
+        f"{20 + i},C,03/0{i}/201{i} 01:00:00 AM,004XX Q ST,0,Bus {i},D,P,true,false,x" for i in range(1, 8)
     ]
     report = legacy_report_text(spark, positional_results(golden_frame(spark, lines)))
-    got = [r.text for r in report.orderBy("line_no").collect()]
-    assert got == brute_force_report(lines)
+    assert [r.text for r in report.orderBy("line_no").collect()] == REPORT.split("\n")
