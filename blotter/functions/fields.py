@@ -47,14 +47,15 @@ def record_field(record: Column, index: int) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line into its raw field texts (quotes still on).
-
-    The result's size is the number of fields on the line, which the CSV
-    reader does not report.
-    """
+    """Split one CSV line into its raw field texts (quotes still on)."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
+def field_count(line: Column) -> Column:
+    """The number of fields on a CSV line, which the CSV reader does not report."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN))
+
+
 def unquote_csv(raw: Column) -> Column:
     """Remove CSV quoting from one raw field; empty or absent gives NULL."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)

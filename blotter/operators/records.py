@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_wall_clock
 from blotter.functions.fields import (
-    csv_fields,
     csv_record,
     exact_flag,
+    field_count,
     not_false,
     record_field,
 )
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
     record = F.col("_record")
     return split.select(
         *lines.columns,
-        F.size(csv_fields(F.col("line"))).alias("n_fields"),
+        field_count(F.col("line")).alias("n_fields"),
         record_field(record, 0).alias("id"),
         record_field(record, 2).alias("date_text"),
         record_field(record, 3).alias("block"),

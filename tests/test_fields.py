@@ -12,6 +12,7 @@ from blotter.functions.fields import (
     csv_field,
     csv_fields,
     exact_flag,
+    field_count,
     message_id,
     not_false,
 )
@@ -36,7 +37,7 @@ def test_csv_fields_keep_empty_and_quoted_fields(spark):
 def test_csv_fields_of_leading_comma_and_long_quoted_field(spark):
     assert one(spark, csv_fields(F.col("v")), ",x") == ["", "x"]
     long_text = "w" * 60000
-    assert one(spark, F.size(csv_fields(F.col("v"))), f'1,"{long_text}",2') == 3
+    assert one(spark, field_count(F.col("v")), f'1,"{long_text}",2') == 3
 
 
 def test_exact_flags_and_not_false(spark):
@@ -179,7 +180,7 @@ def test_header_and_prefix_tests_agree_with_the_csv_reader(spark):
         is_header_line(line).alias("header"),
         has_prefix_line(line, "BR").alias("prefixed"),
         is_skipped_line(line, "BR").alias("skipped"),
-        F.size(csv_fields(line)).alias("n"),
+        field_count(line).alias("n"),
         record_field(csv_record(line, 12), 11).alias("f11"),
         record_field(csv_record(line, 12), 9).alias("f9"),
     ).collect()

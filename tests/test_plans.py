@@ -7,6 +7,7 @@ import os
 import pytest
 
 from blotter.operators.records import incident_records
+from blotter.operators.staging import staged
 from blotter.plans import batch_reports as br
 from blotter.plans import ingest, legacy, topics
 from blotter.sources.exports import read_export_table
@@ -64,13 +65,18 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda r: r.__name__)
-def test_reports_scan_the_export_once_and_read_only_the_line(spark, data_root, report):
+def test_reports_scan_the_export_once_and_read_only_the_line(spark, data_root, report, monkeypatch):
     path = os.path.join(data_root, "sf0.001", "incident_lines.parquet")
-    df = report(incident_records(read_export_table(spark, path)))
-    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
-    assert len(scans) <= 1
-    for scan in scans:
-        assert "ReadSchema: struct<line:string>" in scan
+    plans = []  # of the frames that a report stages on its way, then of its result
+
+    def noted(df):
+        plans.append(plan_text(df))
+        return staged(df)
+
+    monkeypatch.setattr(br, "staged", noted)
+    plans.append(plan_text(report(incident_records(read_export_table(spark, path)))))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1 and "ReadSchema: struct<line:string>" in scans[0]
 
 
 def test_summary_sections_use_take_ordered(spark, data_root):

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import csv_fields, csv_record, record_field
+from blotter.functions.fields import csv_record, field_count, record_field
 from blotter.functions.printed import printed_list
 
 # Characters that stress quoting: separators, both quotes, blanks, backslashes
@@ -34,7 +34,7 @@ def test_csv_lines_parse_back_to_their_fields(spark):
     record = csv_record(F.col("line"), 16)
     got = df.select(
         "line_no",
-        F.size(csv_fields(F.col("line"))).alias("n"),
+        field_count(F.col("line")).alias("n"),
         *[record_field(record, i).alias(f"f{i}") for i in range(16)],
     ).collect()
     by_line = {r["line_no"]: r for r in got}
