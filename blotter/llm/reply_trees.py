@@ -54,15 +54,14 @@ def _leaps(nodes: DataFrame) -> list[DataFrame]:
     leaps, open_before = [leap], -1
     while (still_open := leap.filter("up IS NOT NULL").count()) and still_open != open_before:
         next_ = leap.select("conv_id", F.col("node").alias("up"), *(F.col(c).alias(f"{c}_on") for c in ("up", "steps", "total")))
-        leap = staged(
-            leap.join(next_, ["conv_id", "up"], "left").select(
-                "conv_id",
-                "node",
-                F.col("up_on").alias("up"),
-                (F.col("steps") + F.coalesce("steps_on", F.lit(0))).alias("steps"),
-                (F.col("total") + F.coalesce("total_on", F.lit(0.0))).alias("total"),
-            )
+        further = leap.filter("up IS NOT NULL").join(next_, ["conv_id", "up"]).select(
+            "conv_id",
+            "node",
+            F.col("up_on").alias("up"),
+            (F.col("steps") + F.col("steps_on")).alias("steps"),
+            (F.col("total") + F.coalesce("total_on", F.lit(0.0))).alias("total"),
         )
+        leap = staged(further.union(leap.filter("up IS NULL")))  # paths that have ended stay as they are
         leaps.append(leap)
         open_before = still_open
     return leaps
