@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,14 +139,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.1) -> DataFrame:
-    """The rows of `docs` whose language is determined with at least `least_score`."""
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `docs` whose text has a letter, however short. A null `lang` becomes the
+    predicted language, or stays null if there was nothing to learn from."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
-            names, scores = shared.value.predict(batch["text"].to_pylist())
-            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
+            batch = batch.filter(pa.array([has_letter(t) for t in batch["text"].to_pylist()], pa.bool_()))
+            missing = batch["lang"].is_null()
+            names, _ = shared.value.predict(batch["text"].filter(missing).to_pylist())
+            found = pa.array([None if name == UNDETERMINED else name for name in names], batch["lang"].type)
+            at = batch.schema.get_field_index("lang")
+            yield batch.set_column(at, batch.schema.field(at), pc.replace_with_mask(batch["lang"], missing, found))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -145,6 +145,18 @@ def test_languages_are_told_apart(spark):
     assert {found[n].lang_pred for n in (900, 901, 902)} == {"und"}
 
 
+def test_short_texts_and_missing_languages_stay(spark):
+    rows = [(n, f"{'der Hund' if n % 2 else 'the dog'} {n} " * 30, "de" if n % 2 else "en") for n in range(40)]
+    short = [(100, "Re.", None), (101, "ß", "de"), (102, "中", None), (103, "$ 5", "en"), (104, None, "en"), (105, "", None)]
+    docs = spark.createDataFrame([*rows, *short, (106, "der Hund " * 30, None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in language_id.with_known_language(docs, language_id.fit_languages(docs)).collect()}
+    assert kept.keys() == {*range(40), 100, 101, 102, 106}
+    assert kept[101] == kept[106] == "de" and None not in kept.values()
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = language_id.with_known_language(unknown, language_id.fit_languages(unknown)).collect()
+    assert {r.doc_id: r.lang for r in left} == dict.fromkeys(kept)
+
+
 def test_quality_scores_on_held_out_documents(spark, data_root):
     found = quality_classifier.quality_query(spark, os.path.join(data_root, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
