@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from blotter.llm import (
     bpe,
     language_id,
@@ -201,6 +202,13 @@ def test_mix_meets_its_limits(spark):
     assert mixed.select("doc_id").distinct().count() == 4001
 
 
+def test_pipeline_repeats_sources_as_the_operator_does(spark):
+    rows = [(n, f"text {n}", "big" if n % 10 else "small") for n in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert Counter(r.doc_id for r in mixed) == Counter(r.doc_id for r in source_mixing.mix_sources(docs).collect())
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 24)).astype(np.float32)
