@@ -209,6 +209,17 @@ def test_pipeline_repeats_sources_as_the_operator_does(spark):
     assert Counter(r.doc_id for r in mixed) == Counter(r.doc_id for r in source_mixing.mix_sources(docs).collect())
 
 
+def test_pipeline_writes_the_mix_in_reading_order(spark):
+    rows = [(n, f"text {n}", "big" if n % 10 else "small") for n in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    position = {}
+    for r in source_mixing.mix_sources(docs).orderBy("mix_position").collect():
+        position.setdefault(r.doc_id, []).append(r.mix_position)
+    mixed = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    at = [position[n][mixed[:k].count(n)] for k, n in enumerate(mixed)]
+    assert at == sorted(at)
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 24)).astype(np.float32)
