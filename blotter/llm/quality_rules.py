@@ -9,9 +9,9 @@ over them of the logarithm of
     (trusted count + PRIOR) / (count expected from the whole corpus + PRIOR).
 
 A bucket that is rare in either has little weight. Corpus counts cover every
-document; trusted counts cover up to `trusted_rows` documents, as their ids are
-broadcast. Null and empty texts have no words and fail the base rules. Rows are
-judged one by one, so repeated rows get equal verdicts.
+document, and trusted counts every trusted one. Null and empty texts have no words
+and fail the base rules. Rows are judged one by one, so repeated rows get equal
+verdicts.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 BUCKETS = 1 << 15
 PRIOR = 10.0
-TRUSTED_ROWS = 20_000
 LEAST_SCORE = -0.1
 
 
@@ -119,16 +118,12 @@ def _buckets(words: Column) -> Column:
     )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row: an array of `BUCKETS` log ratios between trusted text and the corpus.
 
-    `trusted` holds the `doc_id` of trusted documents; if there are more than
-    `trusted_rows`, those with the smallest hashes stand for all.
-    """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    flagged = docs.select("doc_id", "text").join(
-        F.broadcast(chosen.withColumn("chosen", F.lit(1))), "doc_id", "left"
-    )
+    `trusted` holds the `doc_id` of trusted documents."""
+    chosen = trusted.select("doc_id").distinct().withColumn("chosen", F.lit(1))
+    flagged = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
     text = F.filter(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), lambda word: word != "")
     counts = (
         flagged.select("chosen", F.explode(_buckets(text)).alias("bucket"))

@@ -186,6 +186,12 @@ def test_rules_tell_trusted_text_from_other_text(spark, data_root):
     assert kept[1] > 0.95 and kept[0] < 0.1
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    ratios = quality_rules.log_ratios(docs, docs).first().ratios  # trusted text is the corpus
+    assert set(ratios) == {0.0}
+
+
 def test_mix_meets_its_limits(spark):
     rows = [(n, "a b c d", "big" if n % 10 else ("small" if n % 20 else None)) for n in range(4000)]
     docs = spark.createDataFrame([*rows, (9999, None, "silent")], "doc_id long, text string, source string")
