@@ -101,11 +101,12 @@ def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMo
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     sizes = staged(sizes)
     share = sample_rows / max(sizes.count(), 1)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    # Uniform from 0 to the language's row count, so every language has its rows spread alike.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / F.lit(1 << 32) * F.col("count")
     sample = (
         labelled.select("doc_id", "text", "lang")
         .join(F.broadcast(sizes), "lang")
-        .filter(draw * F.col("count") < share * (1 << 32))
+        .filter(draw < share)
         .select("text", "lang", draw.alias("draw"))
     )
 
@@ -117,7 +118,7 @@ def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMo
                 [pa.array(flags, pa.binary()), batch["lang"], batch["draw"]], ["flags", "lang", "draw"]
             )
 
-    drawn = sample.mapInArrow(run, "flags binary, lang string, draw long").orderBy("draw", "lang", "flags")
+    drawn = sample.mapInArrow(run, "flags binary, lang string, draw double").orderBy("draw", "lang", "flags")
     rows = sorted((row["lang"], bytes(row["flags"])) for row in drawn.limit(sample_rows).collect())
     present = np.array([np.unpackbits(np.frombuffer(x, np.uint8)) for _, x in rows], np.bool_)
     return LanguageModel.fit(present, [lang for lang, _ in rows])

@@ -158,6 +158,14 @@ def test_short_texts_and_missing_languages_stay(spark):
     assert {r.doc_id: r.lang for r in left} == dict.fromkeys(kept)
 
 
+def test_a_rare_language_stays_in_a_full_sample(spark):
+    rows = [(n, f"text {n}", f"common{n % 39}") for n in range(3900)] + [(n, f"rare {n}", "rare") for n in range(3900, 3903)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for shift in range(0, 50_000, 10_000):  # some of these draw more than the 160 rows that are allowed
+        model = language_id.fit_languages(docs.withColumn("doc_id", F.col("doc_id") + shift), sample_rows=160)
+        assert "rare" in model.languages
+
+
 def test_quality_scores_on_held_out_documents(spark, data_root):
     found = quality_classifier.quality_query(spark, os.path.join(data_root, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
