@@ -1,9 +1,10 @@
 """Mixing sources to target weights, in DataFrame functions only.
 
 Each source's share of all words is raised to an exponent between 0 (all sources
-equal) and 1 (as they are) and normalised. Bisection finds the smallest exponent
-at which the mix is no more even than `entropy` asks (in nats, if given) and no
-source repeats more than `repetition` times. The budget, if none is given, is
+equal) and 1 (as they are) and normalised. The exponent is the smallest at which
+no source repeats more than `repetition` times and the mix is no more even than
+`entropy` asks (in nats, if given; found by bisection, with one aggregate over the
+sources for each step). The budget, if none is given, is
 the least at which every source is read in full at least once.
 
 A source's documents are dealt to `BLOCKS` blocks by a hash of `doc_id`. Every
@@ -18,6 +19,8 @@ the same `doc_id` are dealt alike.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from blotter.session import table_path
 
 BLOCKS = 64
 REPETITION = 1.5
-HALVINGS = 40
+PRECISION = 1e-12
 
 
 def word_count(text: str) -> Column:
@@ -35,52 +38,48 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
-
-
-def _exponent(shares: Column, entropy: float | None, repetition: float) -> Column:
-    """The smallest exponent within both limits, by bisection over an array of source shares."""
-
-    def within(exponent: Column) -> Column:
-        # With every source read at least once, the smallest repeats most.
-        least, most = F.array_min(shares), F.array_max(shares)
-        allowed = F.pow(most / least, 1 - exponent) <= repetition
-        if entropy is None:
-            return allowed
-        total = _total(F.transform(shares, lambda p: F.pow(p, exponent)))
-        mean_log = _total(F.transform(shares, lambda p: F.pow(p, exponent) * F.log(p))) / total
-        return allowed & (F.log(total) - exponent * mean_log <= entropy)
-
-    def halve(range_: Column, _: Column) -> Column:
-        middle = (range_["low"] + range_["high"]) / 2
-        return F.when(within(middle), F.struct(range_["low"].alias("low"), middle.alias("high"))).otherwise(
-            F.struct(middle.alias("low"), range_["high"].alias("high"))
-        )
-
-    whole = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
-    bisected = F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), whole, halve, lambda range_: range_["high"])
-    return F.when(within(F.lit(0.0)), F.lit(0.0)).otherwise(bisected)
+def _powers(totals: DataFrame, largest: float, exponent: float) -> tuple[float, float]:
+    """The sum of the sources' words, as parts of the largest source, raised to `exponent`,
+    and the entropy of the mix that these powers make."""
+    part = F.col("words") / F.lit(largest)
+    power = F.pow(part, F.lit(exponent))
+    scale, logs = totals.agg(F.sum(power), F.sum(power * F.log(part))).first()
+    return scale, math.log(scale) - exponent * logs / scale
+
+
+def _exponent(totals: DataFrame, least: float, largest: float, entropy: float | None, repetition: float) -> float:
+    """The smallest exponent within both limits."""
+    # With every source read at least once, the smallest repeats most: (largest / least) ** (1 - exponent) times.
+    low = 0.0
+    if largest > least * repetition:
+        low = 1 - math.log(repetition) / math.log(largest / least) if repetition > 1 else 1.0
+    if entropy is None or _powers(totals, largest, low)[1] <= entropy:
+        return low
+    high = 1.0
+    while high - low > PRECISION:
+        middle = (low + high) / 2
+        if _powers(totals, largest, middle)[1] <= entropy:
+            high = middle
+        else:
+            low = middle
+    return high
 
 
 def source_weights(
     totals: DataFrame, entropy: float | None = None, repetition: float = REPETITION, budget_words: int | None = None
 ) -> DataFrame:
     """Per row of `totals (source, words)`: its `weight` in the mix and its `passes`."""
-    shares = F.transform(F.col("all_words"), lambda words: words / _total(F.col("all_words")))
-    solved = (
-        totals.filter("words > 0")
-        .agg(F.collect_list(F.col("words").cast("double")).alias("all_words"))
-        .withColumn("exponent", F.when(F.size("all_words") > 0, _exponent(shares, entropy, repetition)))
-        .withColumn("scale", _total(F.transform("all_words", lambda words: F.pow(words, F.col("exponent")))))
-        .select("exponent", "scale", F.array_max("all_words").alias("largest"))
-    )
-    exponent, scale, largest = solved.first()  # three numbers
-    if exponent is None:
-        return totals.select("source", "words", F.lit(0.0).alias("weight"), F.lit(1.0).alias("passes"))
-    weight = F.when(F.col("words") > 0, F.pow("words", F.lit(exponent)) / scale).otherwise(0.0)
-    budget = budget_words if budget_words is not None else largest ** (1 - exponent) * scale
-    return totals.select("source", "words", weight.alias("weight")).withColumn(
+    totals = staged(totals.select("source", "words"))
+    worded = totals.filter("words > 0")
+    least, largest = worded.agg(F.min("words").cast("double"), F.max("words").cast("double")).first()
+    if largest is None:
+        return totals.withColumns({"weight": F.lit(0.0), "passes": F.lit(1.0)})
+    exponent = _exponent(worded, least, largest, entropy, repetition)
+    scale, _ = _powers(worded, largest, exponent)
+    power = F.pow(F.col("words") / F.lit(largest), F.lit(exponent))
+    weight = F.when(F.col("words") > 0, power / scale).otherwise(0.0)
+    budget = budget_words if budget_words is not None else largest * scale
+    return totals.withColumn("weight", weight).withColumn(
         "passes", F.when(F.col("words") > 0, F.col("weight") * budget / F.col("words")).otherwise(1.0)
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -216,6 +217,14 @@ def test_mix_meets_its_limits(spark):
     assert mixed.select("doc_id").distinct().count() == 4001
 
 
+def test_many_sources_are_weighed_in_linear_time(spark):
+    totals = spark.range(50_000).select(F.concat(F.lit("site"), "id").alias("source"), (F.col("id") % 100 + 1).alias("words"))
+    start = time.monotonic()
+    found = source_mixing.source_weights(totals, entropy=10.7, repetition=50.0).agg(F.sum("weight"), F.sum(-F.col("weight") * F.log("weight"))).first()
+    assert tuple(found) == pytest.approx((1, 10.7))
+    assert time.monotonic() - start < 120
+
+
 def test_pipeline_repeats_sources_as_the_operator_does(spark):
     rows = [(n, f"text {n}", "big" if n % 10 else "small") for n in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
