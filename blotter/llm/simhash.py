@@ -15,7 +15,8 @@ within two bits have one in the middle, at most one bit from either, and at most
 65 fingerprints share it. Both ways find every link.
 
 A null or empty text, and one of white space only, has the fingerprint zero and
-is linked like any other. Rows with the same `doc_id` count as one document.
+is linked like any other. Rows with the same `doc_id` count as one document. Rows
+of null `doc_id` cannot be told apart by it, so none of them is dropped as a copy.
 """
 
 from __future__ import annotations
@@ -137,9 +138,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest `doc_id`."""
+    """The documents without near copies: of each group the one with the smallest `doc_id`,
+    and all rows of null `doc_id`."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.filter("doc_id IS NULL"))
 
 
 def simhash_groups_query(spark: SparkSession, sf_dir: str) -> DataFrame:

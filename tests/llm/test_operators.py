@@ -119,6 +119,12 @@ def test_simhash_groups_equal_all_pairs(docs, texts, monkeypatch, crowded):
     assert kept == set(expected.values())
 
 
+def test_rows_without_id_are_no_near_copies(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "all alone here"), (None, None)]
+    kept = simhash.first_of_each_group(spark.createDataFrame([(t, n) for n, t in rows], "text string, doc_id long"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str((t, n)) for n, t in rows if n != 2)
+
+
 def test_repeated_passages_equal_a_window_by_window_search(docs, texts):
     first: dict[tuple, int] = {}
     split = {n: (t or "").encode().split() for n, t in sorted(texts.items())}
