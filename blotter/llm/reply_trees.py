@@ -12,7 +12,8 @@ loss mask is a list of spans that hold exactly the assistant's texts.
 
 Null texts and roles count as empty, and line breaks in a role as spaces. A
 message whose parent does not exist is a root. Messages that answer each other
-in a circle belong to no branch. Repeated messages are separate turns.
+in a circle belong to no branch. Repeated messages are separate turns. Messages
+of null `conv_id` form one conversation.
 """
 
 from __future__ import annotations
@@ -42,19 +43,26 @@ def linear_threads(messages: DataFrame) -> DataFrame:
     return numbered.withColumns({"parent": parent, "score": F.lit(0.0)})
 
 
+def _joined(left: DataFrame, right: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """`left` and `right` joined on `conv_id`, where null equals null, and on `column`."""
+    right = right.withColumnsRenamed({"conv_id": "other_conv_id", column: "other"})
+    same = F.col("conv_id").eqNullSafe(F.col("other_conv_id")) & (F.col(column) == F.col("other"))
+    return left.join(right, same, how).drop("other_conv_id", "other")
+
+
 def _leaps(nodes: DataFrame) -> list[DataFrame]:
     """Tables `(conv_id, node, up, steps, total)` of ancestors 1, 2, 4, ... steps up; `total`
     is the score of the nodes passed. A path that ends sooner has a null `up`."""
     known = nodes.select("conv_id", F.col("node").alias("up"))
+    first = nodes.select("conv_id", "node", F.col("parent").alias("up"), "score")
     leap = staged(
-        nodes.select("conv_id", "node", F.col("parent").alias("up"), "score")
-        .join(known.withColumn("known", F.lit(True)), ["conv_id", "up"], "left")
+        _joined(first, known.withColumn("known", F.lit(True)), "up", "left")
         .select("conv_id", "node", F.when(F.col("known"), F.col("up")).alias("up"), F.lit(1).alias("steps"), F.col("score").alias("total"))
     )
     leaps, open_before = [leap], -1
     while (still_open := leap.filter("up IS NOT NULL").count()) and still_open != open_before:
         next_ = leap.select("conv_id", F.col("node").alias("up"), *(F.col(c).alias(f"{c}_on") for c in ("up", "steps", "total")))
-        further = leap.filter("up IS NOT NULL").join(next_, ["conv_id", "up"]).select(
+        further = _joined(leap.filter("up IS NOT NULL"), next_, "up").select(
             "conv_id",
             "node",
             F.col("up_on").alias("up"),
@@ -74,15 +82,14 @@ def best_branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
     answered = nodes.select("conv_id", F.col("parent").alias("node")).distinct()
     order = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "node")
     chosen = (
-        paths.filter("up IS NULL")
-        .join(answered, ["conv_id", "node"], "left_anti")
+        _joined(paths.filter("up IS NULL"), answered, "node", "left_anti")
         .withColumn("branch", F.row_number().over(order))
         .filter(F.col("branch") <= per_tree)
         .select("conv_id", "branch", F.col("steps").alias("depth"), "node")
     )
     for power, leap in reversed([*enumerate(leaps)]):
         above = (
-            chosen.join(leap.filter("up IS NOT NULL").select("conv_id", "node", "up"), ["conv_id", "node"])
+            _joined(chosen, leap.filter("up IS NOT NULL").select("conv_id", "node", "up"), "node")
             .select("conv_id", "branch", (F.col("depth") - (1 << power)).alias("depth"), F.col("up").alias("node"))
         )
         chosen = staged(chosen.union(above))
@@ -117,7 +124,7 @@ def format_branches(nodes: DataFrame, branches: DataFrame) -> DataFrame:
         lambda seen: seen["spans"],
     )
     return (
-        nodes.join(branches, ["conv_id", "node"])
+        _joined(nodes, branches, "node")
         .groupBy("conv_id", "branch")
         .agg(F.collect_list(turn).alias("turns"))
         .select("conv_id", "branch", pieces.alias("pieces"))
