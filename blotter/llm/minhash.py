@@ -116,9 +116,10 @@ def set_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def candidate_crowds(sets: DataFrame, percent: int) -> DataFrame:
     """`(id, crowd)`: sets `(id, bands, minima)` that may be similar to others, by what hangs together."""
-    keyed = sets.select("id", "minima", F.explode("bands").alias("key"))
+    keyed = sets.select("id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1")
     keyed = stored(keyed.join(stored(shared, "shared-bands"), "key"), "band-members")
+    keyed = keyed.join(sets.select("id", "minima"), "id")
     few = keyed.filter(F.col("n") <= CROWDED)
     x, y = few.alias("x"), few.alias("y")
     similar = _differing("x.minima", "y.minima") <= most_differing(percent)
@@ -219,16 +220,18 @@ def similar_links(docs: DataFrame, crowds: DataFrame, shingle_words: int, percen
             sets = [shingles(text.as_py(), shingle_words) for text in batch["text"].cast(pa.binary())]
             columns = [pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
             columns.append(pa.array([signature(x)[1] for x in sets], pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "shingles", "minima"])
+            yield pa.RecordBatch.from_arrays([batch["crowd"], batch["id"], *columns], ["crowd", "id", "shingles", "minima"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    chosen = texts.join(crowds.select("id"), "id", "left_semi")
-    sets = stored(chosen.mapInArrow(run, f"id {kind}, shingles array<long>, minima array<long>"), "shingle-sets")
-    crowds, found = crowds.withColumn("crowd", F.xxhash64("crowd")), []
-    while not crowds.isEmpty():
-        links, crowds = _links_in_crowds(sets.join(crowds, "id"), percent)
+    chosen = texts.join(crowds.select("id", F.xxhash64("crowd").alias("crowd")), "id")
+    schema = f"crowd long, id {kind}, shingles array<long>, minima array<long>"
+    sets = members = stored(chosen.mapInArrow(run, schema), "shingle-sets")
+    found = []
+    while not members.isEmpty():
+        links, left = _links_in_crowds(members, percent)
         found.append(stored(links, "links"))
+        members = sets.drop("crowd").join(left, "id")
     return reduce(DataFrame.union, found) if found else docs.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
 
 
@@ -238,14 +241,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     if not 80 <= percent <= 100:
         raise ValueError("the bands find pairs of 80 percent similarity or more")
     prints = stored(set_signatures(docs, shingle_words), "set-signatures")
-    classes = prints.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL")
-    classes = stored(classes, "equal-sets")
-    sets = prints.withColumnRenamed("doc_id", "id").join(classes, ["content", "id"])
-    crowds = stored(candidate_crowds(sets, percent), "crowds")
+    first = F.min(F.struct(F.col("doc_id").alias("id"), "bands", "minima")).alias("first")
+    classes = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("content").agg(first).select("content", "first.*")
+    classes = stored(classes, "distinct-sets")
+    crowds = stored(candidate_crowds(classes, percent), "crowds")
     groups = connected_components(similar_links(docs, crowds, shingle_words, percent))
-    groups = stored(classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component")), "groups")
+    groups = classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return prints.join(groups, "content", "left").select(
+    return prints.join(stored(groups, "groups"), "content", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )
 
