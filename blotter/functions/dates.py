@@ -33,3 +33,8 @@ def parse_wall_clock(text: Column) -> Column:
 def wall_clock_year(text: Column) -> Column:
     """Year (int) of a wall-clock date text; NULL when the date is unreadable."""
     return F.year(parse_wall_clock(text))
+
+
+def wall_clock_seconds(at: Column) -> Column:
+    """Seconds from 1970 to a `timestamp_ntz`, every day having 24 hours."""
+    return F.unix_date(at.cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at).cast("long")

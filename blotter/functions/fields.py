@@ -111,3 +111,9 @@ def message_id(key: Column) -> Column:
     one pair of enclosing quotes."""
     text = F.regexp_replace(utf8_text(key), r"^\[", "")
     return strip_enclosing_quotes(F.trim(text))
+
+
+def decimal_number(text: Column) -> Column:
+    """A field holding a plain decimal number, exactly as written; NULL for any other text."""
+    plain = text.rlike(r"^[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$")
+    return F.when(plain, text.try_cast("decimal(38,15)"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# `(`, an optional u, a quoted label, a comma, optional blanks, a number, `)`.
+# `(`, an optional u, a quoted label, a comma, optional blanks, a number, `)`. The
+# label may hold any character, line breaks of every kind included.
 PRINTED_PAIR_PATTERN = (
-    r"^\(u?(?:'(.*)'|\"(.*)\"), *([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$"
+    r"(?ds)^\(u?(?:'(.*)'|\"(.*)\"), *([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$"
 )
 
 
@@ -36,7 +37,7 @@ def pair_label(line: Column) -> Column:
     ok = line.rlike(PRINTED_PAIR_PATTERN)
     single = F.regexp_extract(line, PRINTED_PAIR_PATTERN, 1)
     double = F.regexp_extract(line, PRINTED_PAIR_PATTERN, 2)
-    quote = F.regexp_extract(line, r"^\(u?(.)", 1)
+    quote = F.regexp_extract(line, r"(?s)^\(u?(.)", 1)
     return F.when(ok & (quote == "'"), single).when(ok & (quote == '"'), double)
 
 

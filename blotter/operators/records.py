@@ -32,17 +32,19 @@ DEFAULT_EXCLUDE_PREFIX = "BR"
 RECORD_WIDTH = 13
 
 
-def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, skip_empty: bool = True, more: dict[str, int] | None = None) -> DataFrame:
     """Lines split into the fields the reports read; empty lines are skipped
     unless `skip_empty` is False.
 
     Columns: the input's columns, n_fields, id, date_text, block,
     primary_type, arrest_text, domestic_text, updated_text. Field texts are unquoted; empty
     or absent fields are NULL. `n_fields` costs a second split of the line
-    and is only computed when a caller uses it.
+    and is only computed when a caller uses it. `more` names further fields by position.
     """
+    more = more or {}
+    width = max(RECORD_WIDTH, *(position + 1 for position in more.values())) if more else RECORD_WIDTH
     kept = lines.where(F.col("line") != "") if skip_empty else lines
-    split = kept.select("*", csv_record(F.col("line"), RECORD_WIDTH).alias("_record"))
+    split = kept.select("*", csv_record(F.col("line"), width).alias("_record"))
     record = F.col("_record")
     return split.select(
         *lines.columns,
@@ -54,6 +56,7 @@ def parse_lines(lines: DataFrame, skip_empty: bool = True) -> DataFrame:
         record_field(record, 8).alias("arrest_text"),
         record_field(record, 9).alias("domestic_text"),
         record_field(record, 12).alias("updated_text"),
+        *(record_field(record, position).alias(name) for name, position in more.items()),
     )
 
 
@@ -113,14 +116,14 @@ def with_typed_fields(records: DataFrame) -> DataFrame:
 
 
 def incident_records(
-    lines: DataFrame, exclude_prefix: str | None = DEFAULT_EXCLUDE_PREFIX
+    lines: DataFrame, exclude_prefix: str | None = DEFAULT_EXCLUDE_PREFIX, more: dict[str, int] | None = None
 ) -> DataFrame:
     """The records the historical reports count.
 
     Empty lines and header lines are not records; lines whose field 0 starts
     with `exclude_prefix` are dropped. Everything else counts, short lines,
-    wide lines and repeats included.
+    wide lines and repeats included. `more` names further fields by position.
     """
     line = F.col("line")
     kept = lines.where(~is_skipped_line(line, exclude_prefix))
-    return with_typed_fields(parse_lines(kept))
+    return with_typed_fields(parse_lines(kept, more=more))

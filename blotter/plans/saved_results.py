@@ -148,7 +148,8 @@ def saved_result_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_result_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """(result, label, value) from the result folders of a batch run."""
-    text = spark.read.text([f"{out_dir}/{r}" for r in RESULTS])
+    # A label may hold a carriage return; only a line feed ends a line.
+    text = spark.read.option("lineSep", "\n").text([f"{out_dir}/{r}" for r in RESULTS])
     result = F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1)
     line = F.col("value")
     return text.select(
@@ -207,7 +208,8 @@ def saved_results_report(
         .where(F.col("rank").between(1, k))
         .select("run_id", F.col("result").alias("section"), "rank", "label", "value")
     )
-    count = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("value"))), F.lit(0.0)).cast("long")
+    count = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("value"))), F.lit(0.0))
+    total = F.col("t") + F.col("f")
     shares = (
         read.where(F.col("result") == "domestic")
         .groupBy("run_id")
@@ -217,7 +219,7 @@ def saved_results_report(
             F.lit("domestic").alias("section"),
             F.lit(1).alias("rank"),
             F.lit("domestic").alias("label"),
-            fraction(F.col("t"), F.col("t") + F.col("f")).alias("value"),
+            F.when(total == 0, 0.0).otherwise(F.round((F.col("t") / total).cast("decimal(20,12)"), 3)).cast("double").alias("value"),
         )
     )
     return sections.unionByName(shares)

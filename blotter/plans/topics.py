@@ -40,6 +40,8 @@ from blotter.sources.messages import (
 ROW_FIELDS = {"id": 0, "occurred_at": 2, "block": 3, "primary_type": 5, "arrest": 8, "domestic": 9}
 
 PUBLISHED_COLUMNS = ["line_no", "topic", "key", "value"]
+# `record_id` is the task in the upper bits and the record's number within it in these.
+RECORD_BITS = 33
 
 
 def _message(topic: str, value: Column) -> Column:
@@ -47,7 +49,7 @@ def _message(topic: str, value: Column) -> Column:
 
 
 def fan_out(lines: DataFrame) -> DataFrame:
-    """(line_no, topic, key, value) text messages, four per record of the export.
+    """(line_no, topic, key, value, record_id) text messages, four per record of the export.
 
     Header lines are skipped; prefix lines, short lines and repeats are kept.
     Scalar values are the bare field text (empty when absent); the whole
@@ -55,7 +57,11 @@ def fan_out(lines: DataFrame) -> DataFrame:
     One pass over the lines and no shuffle.
     """
     records = lines.where((F.col("line") != "") & ~is_header_line(F.col("line")))
-    split = records.select("line_no", csv_record(F.col("line"), RECORD_WIDTH).alias("_record"))
+    split = records.select(
+        "line_no",
+        csv_record(F.col("line"), RECORD_WIDTH).alias("_record"),
+        F.monotonically_increasing_id().alias("record_id"),
+    )
     record = F.col("_record")
 
     def text(index: int) -> Column:
@@ -71,8 +77,8 @@ def fan_out(lines: DataFrame) -> DataFrame:
         _message(DATE_TOPIC, text(2)),
         _message(ROW_TOPIC, row),
     )
-    return split.select("line_no", text(0).alias("key"), F.inline(messages)).select(
-        *PUBLISHED_COLUMNS
+    return split.select("line_no", text(0).alias("key"), "record_id", F.inline(messages)).select(
+        *PUBLISHED_COLUMNS, "record_id"
     )
 
 
@@ -99,14 +105,15 @@ def as_wire(messages: DataFrame) -> DataFrame:
     )
 
 
-def _next_offset(spark: SparkSession, log_dir: str) -> int:
-    """The first offset that no message of the file log has; 0 for a new log."""
+def _next_offsets(spark: SparkSession, log_dir: str) -> DataFrame:
+    """(topic, partition, next): the first free offset of every partition of the file log."""
     try:
-        return read_message_log(spark, log_dir).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+        log = read_message_log(spark, log_dir)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        return 0
+        return spark.createDataFrame([], "topic string, partition int, next long")
+    return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
 
 
 def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None = None) -> None:
@@ -114,27 +121,30 @@ def publish(messages: DataFrame, brokers: str | None = None, log_dir: str | None
 
     Kafka needs the Spark Kafka connector. The file log is a Parquet folder
     with the message columns plus `line_no`; readers of one topic filter on
-    `topic`, which the Parquet scan pushes down. As a broker would,
-    it gives every message a partition (the writing task) and an offset
-    growing within it, so readers can tell messages apart; no shuffle is
-    needed for that. A log that exists is continued after its highest offset;
+    `topic`, which the Parquet scan pushes down. As a broker would, it gives
+    every message a partition (the task that read its record) and the next
+    offset of its topic there, without gaps; no shuffle is needed for that. A log
+    that exists is continued, each partition after its highest offset;
     two publishers must not write to one log at the same time.
     """
-    wire = as_wire(messages)
     if brokers:
-        wire.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+        as_wire(messages).write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
         return
     if not log_dir:
         raise ValueError("give either brokers or log_dir")
-    log = wire.select(
-        "key",
-        "value",
+    place = F.col("record_id").bitwiseAND(F.lit((1 << RECORD_BITS) - 1))
+    placed = messages.withColumn("partition", F.shiftright("record_id", RECORD_BITS).cast("int"))
+    # A row for each topic and writing task, so small at any size of the log.
+    placed = placed.join(F.broadcast(_next_offsets(messages.sparkSession, log_dir)), ["topic", "partition"], "left")
+    log = placed.select(
+        F.encode("key", "UTF-8").alias("key"),
+        F.encode("value", "UTF-8").alias("value"),
         "topic",
-        F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, log_dir)).alias("offset"),
+        "partition",
+        (place + F.coalesce("next", F.lit(0))).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-        F.decode(F.col("headers")[0]["value"], "UTF-8").cast("long").alias("line_no"),
+        "line_no",
     )
     # Sorting each task's output by topic clusters row groups per topic, so a
     # reader of one topic skips the others' row groups (no shuffle involved).

@@ -151,5 +151,6 @@ def read_if_present(spark: SparkSession, path: str, reader, schema: StructType)
 
 def read_snapshot(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """(label, n) of a snapshot as a reader of its CSV sees it; empty if none was written."""
-    csv = spark.read.options(**CSV_OPTIONS).schema(SNAPSHOT_ROW_SCHEMA).csv
+    # Labels may hold line breaks; a snapshot has few rows, so it need not be split at them.
+    csv = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(SNAPSHOT_ROW_SCHEMA).csv
     return read_if_present(spark, f"{out_dir}/{name}", csv, SNAPSHOT_ROW_SCHEMA)

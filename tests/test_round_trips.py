@@ -22,6 +22,7 @@ from blotter.plans.saved_results import (
     result_lines,
     result_rows,
     saved_results_report,
+    write_result_files,
 )
 from blotter.plans.topics import decode_rows, fan_out, message_log_audit, publish, read_published
 from blotter.plans.versions import current_incidents
@@ -222,3 +223,29 @@ def test_saved_files_reported_and_compared(spark):
     changes = {(r.result, r.label, r.line_id, r.change) for r in compare_saved_results(saved, fresh).collect()}
     assert {("year", "2002", 1, 2.0), ("block", None, 3, 0.0), ("type", "T", None, None), ("year", "2001", 0, None)} <= changes
     assert len(changes) == 7
+
+
+def test_a_log_published_twice_has_no_gaps(spark, scratch):
+    log = os.path.join(scratch, "log")
+    for slices in (3, 5):
+        publish(fan_out(golden_frame(spark).repartition(slices)), log_dir=log)
+    audit = message_log_audit(read_message_log(spark, log)).collect()
+    assert {r.topic for r in audit} == set(TOPICS)
+    assert {(r.n_missing, r.first_offset, r.n_rows - r.n_messages) for r in audit} == {(0, 0, 0)}
+
+
+# Line breaks of several kinds, made up to stand inside labels.
+BREAKS = ["A\u0085B", "A\u2028B", "A\rB", "A'\u2029B", "A\x0bB"]
+
+
+def test_result_files_keep_labels_with_line_breaks(spark, scratch):
+    rows = [("type", n + 1, '("%s", 4)' % label if "'" in label else "('%s', 4)" % label) for n, label in enumerate(BREAKS)]
+    write_result_files(spark.createDataFrame(rows, "result string, line_no long, line string"), scratch)
+    read = read_result_files(spark, scratch).collect()
+    assert {(r.label, r.value) for r in read} == {(label, 4.0) for label in BREAKS}
+
+
+def test_reports_divide_fractional_counts(spark):
+    rows = [(1, 1, "domestic", "('true', 0.5)"), (2, 1, "domestic", "('false', 0.5)"), (3, 2, "domestic", "('true', 1)"), (4, 2, "domestic", "('false', 1999)"), (5, 3, "domestic", "('other', 3)")]
+    saved = spark.createDataFrame(rows, "line_id long, run_id int, result string, line string")
+    assert {r.run_id: r.value for r in saved_results_report(saved).collect()} == {1: 0.5, 2: 0.001, 3: 0.0}

@@ -13,7 +13,7 @@ from blotter.cli import main
 from blotter.plans.topics import fan_out, publish
 from blotter.sources.messages import read_message_log, stream_message_log
 from blotter.streaming import jobs
-from blotter.streaming.snapshots import read_snapshot
+from blotter.streaming.snapshots import Snapshot, SnapshotSink, read_snapshot
 
 
 def snapshot(spark, out, name):
@@ -228,3 +228,10 @@ def test_text_files_are_ingested_once_each(spark, scratch):
         assert sum(n for _, n in snapshot(spark, out, "typeRT")) == len(seen)
     assert main(["stream-feed", folder, os.path.join(scratch, "feed"), "--text", "--once"]) == 0
     assert snapshot(spark, os.path.join(scratch, "feed"), "typeRT") == snapshot(spark, out, "typeRT")
+
+
+def test_snapshots_keep_labels_with_line_breaks(spark, scratch):
+    labels = ["A\nB", "A\rB", "A\r\n\"B\"", "A\u0085B", "A\u2028B", " A, "]  # made up to hold every kind of break
+    state = spark.createDataFrame([("t", label, n + 1) for n, label in enumerate(labels)], "topic string, label string, n long")
+    SnapshotSink(scratch, [Snapshot("typeRT", "t", ("TYPE", "TOTAL NUM"))])(state, 0)
+    assert sorted(snapshot(spark, scratch, "typeRT"), key=lambda r: r[1]) == [(label, n + 1) for n, label in enumerate(labels)]
