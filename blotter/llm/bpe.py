@@ -221,27 +221,10 @@ class BpeCodec:
         return "".join(self.decode_stream([_packed(ids)]))
 
 
-def token_ids(docs: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Per document: `doc_id`, `n_tokens`, and `ids` as little-endian 32-bit integers."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-
-    def encode(batches):
-        for batch in batches:
-            ids = [b"".join(shared.value.encode_stream(t)) for t in batch["text"].to_pylist()]
-            counts = [len(x) // 4 for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "n_tokens", "ids"],
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens long, ids binary")
-
-
-def round_trip_digests(docs: DataFrame, codec: BpeCodec, keep_ids: bool = False) -> DataFrame:
+def round_trip_digests(docs: DataFrame, codec: BpeCodec, keep_ids: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Encode and decode every document in one pass; per document the number of tokens
     and the SHA-256 of its ids (32-bit little-endian) and of its decoded text (UTF-8).
-    With `keep_ids` the ids follow as `ids`."""
+    With `keep_ids` the ids follow as `ids`, and then the columns of `docs` named in `carry`."""
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -249,6 +232,8 @@ def round_trip_digests(docs: DataFrame, codec: BpeCodec, keep_ids: bool = False)
     if keep_ids:
         schema, names, kinds = f"{schema}, ids binary", [*names, "ids"], [*kinds, pa.binary()]
 
+    schema = ", ".join([schema, *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in carry)])
+
     def digests(text: str | None) -> tuple:
         count, of_ids, of_text, kept = 0, hashlib.sha256(), hashlib.sha256(), []
 
@@ -269,9 +254,10 @@ def round_trip_digests(docs: DataFrame, codec: BpeCodec, keep_ids: bool = False)
         for batch in (b.slice(n, ROWS_AT_ONCE) for b in batches for n in range(0, len(b), ROWS_AT_ONCE)):
             rows = [digests(text.as_py()) for text in batch["text"]]
             columns = [pa.array([row[n] for row in rows], k) for n, k in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", *names])
+            kept = [batch[c] for c in carry]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, *kept], ["doc_id", *names, *carry])
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text", *carry).mapInArrow(run, schema)
 
 
 def default_vocabulary() -> str:

@@ -11,13 +11,17 @@ A packed row holds its ids as 16- or 32-bit little-endian integers (the least th
 suffices) padded with `pad_id`, the cumulative lengths of its segments (from 0), each segment's
 document and offset in it, and the position ids, which start again from 0 at
 each segment. Documents without tokens (null or empty text) take no room and
-appear in no row. Rows with the same `doc_id` are packed separately.
+appear in no row. Rows with the same `doc_id` are packed separately. The fast tokeniser
+fails on extremely long runs of white space; texts with one of `LONG_SPACE` characters or
+more are encoded by the streaming transducer, which gives the same ids.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.bpe import BpeCodec
 from blotter.llm.storage import stored
 from blotter.session import table_path
 
@@ -32,7 +37,8 @@ ROW_TOKENS = 2048
 GROUP_TOKENS = 1 << 22
 END_OF_TEXT = 50256
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-PACKED = "ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<long>, offsets array<long>"
+PACKED = "ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<{}>, offsets array<long>"
+LONG_SPACE = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,6 +47,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def merge_list(ranks: dict[bytes, int]) -> list[tuple[bytes, bytes]]:
+    """The merges behind the ranks: each longer token's last two parts."""
+    merges = []
+    for token in sorted(ranks, key=ranks.get):
+        parts = [bytes([b]) for b in token]
+        while len(parts) > 2:
+            at = min(range(len(parts) - 1), key=lambda n: ranks.get(parts[n] + parts[n + 1], len(ranks)))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            merges.append((parts[0], parts[1]))
+    return merges
+
+
 class FreeSpace:
     """Rows by free space: a segment tree over 0..size that finds the least space that is
     at least as large as wanted."""
@@ -88,7 +107,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def _packed(pieces: list[tuple[int, int, np.ndarray]], row_tokens: int, pad_id: int, kind: np.dtype) -> pa.RecordBatch:
+def _packed(pieces: list[tuple], row_tokens: int, pad_id: int, kind: np.dtype, of_id: pa.DataType) -> pa.RecordBatch:
     columns: list[list] = [[], [], [], [], []]
     places = "<u2" if row_tokens <= 1 << 16 else "<u4"
     for row in best_fit([len(ids) for _, _, ids in pieces], row_tokens):
@@ -100,7 +119,7 @@ def _packed(pieces: list[tuple[int, int, np.ndarray]], row_tokens: int, pad_id:
         of_row = ids.tobytes(), positions.tobytes(), ends, [pieces[n][0] for n in row], [pieces[n][1] for n in row]
         for column, value in zip(columns, of_row):
             column.append(value)
-    kinds = pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())
+    kinds = pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(of_id), pa.list_(pa.int64())
     names = [column.split()[0] for column in PACKED.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -114,20 +133,25 @@ def pack_documents(
 
     def run(batches):
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+        codec = cache(lambda: BpeCodec(shared.value, merge_list(shared.value), special={}))
         pieces, held = [], 0
         for batch in batches:
+            of_id = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or ""), kind)
+                text = text.as_py() or ""
+                ids = codec().encode(text) if long_space.search(text) else encoding.encode_ordinary(text)
+                ids = np.array(ids, kind)
                 for start in range(0, len(ids), row_tokens):
                     pieces.append((doc_id, start, ids[start : start + row_tokens]))
                 held += len(ids)
                 if held >= GROUP_TOKENS:
-                    yield _packed(pieces, row_tokens, pad_id, kind)
+                    yield _packed(pieces, row_tokens, pad_id, kind, of_id)
                     pieces, held = [], 0
         if pieces:
-            yield _packed(pieces, row_tokens, pad_id, kind)
+            yield _packed(pieces, row_tokens, pad_id, kind, of_id)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PACKED)
+    return docs.select("doc_id", "text").mapInArrow(run, PACKED.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
 def packed_rows_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Mixing sources to target weights, in DataFrame functions only.
 
-Each source's share of all words is raised to an exponent between 0 (all sources
+Each source's share of all tokens is raised to an exponent between 0 (all sources
 equal) and 1 (as they are) and normalised. The exponent is the smallest at which
-no source repeats more than `repetition` times and the mix is no more even than
-`entropy` asks (in nats, if given; found by bisection, with one aggregate over the
-sources for each step). The budget, if none is given, is
-the least at which every source is read in full at least once.
+no source repeats more than `repetition` times within the budget and the mix is no
+more even than `entropy` asks (in nats, if given; found by bisection, with one aggregate
+over the sources for each step). The budget, if none is given, is the least at which
+every source is read in full at least once.
+
+Tokens are estimated as words, or as characters in scripts that leave no blanks between
+words; `size` can name another measure.
 
 A source's documents are dealt to `BLOCKS` blocks by a hash of `doc_id`. Every
 pass over a source takes its blocks in another hashed order, and the last pass
@@ -14,12 +17,14 @@ orders the whole mix: reading by it keeps the weights in every part of the run.
 
 A null source is a source of its own. Documents without words weigh nothing and
 go with their block; a source that has no words at all is read once. Rows with
-the same `doc_id` are dealt alike.
+the same `doc_id` are dealt alike. Columns `mix_pass` and `mix_position` of the input are
+replaced.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +36,14 @@ from blotter.session import table_path
 BLOCKS = 64
 REPETITION = 1.5
 PRECISION = 1e-12
+# Scripts written without blanks between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def word_count(text: str) -> Column:
-    """Words of a text column, as runs of anything but spaces; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Words of a text column: runs of anything but spaces, and each character of the
+    scripts in `UNSPACED`; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")), F.lit(0)).cast("long")
 
 
 def _powers(totals: DataFrame, largest: float, exponent: float) -> tuple[float, float]:
@@ -47,34 +55,42 @@ def _powers(totals: DataFrame, largest: float, exponent: float) -> tuple[float,
     return scale, math.log(scale) - exponent * logs / scale
 
 
-def _exponent(totals: DataFrame, least: float, largest: float, entropy: float | None, repetition: float) -> float:
-    """The smallest exponent within both limits."""
-    # With every source read at least once, the smallest repeats most: (largest / least) ** (1 - exponent) times.
-    low = 0.0
-    if largest > least * repetition:
+def _exponent(
+    totals: DataFrame, least: float, largest: float, entropy: float | None, repetition: float, budget: float | None
+) -> float:
+    """The smallest exponent within both limits; the smallest source repeats most."""
+
+    def within(exponent: float) -> bool:
+        scale, spread = _powers(totals, largest, exponent)
+        passes = (least / largest) ** (exponent - 1) * (1 if budget is None else budget / (largest * scale))
+        return passes <= repetition * (1 + PRECISION) and (entropy is None or spread <= entropy)
+
+    low, high = 0.0, 1.0
+    if budget is None and largest > least * repetition:  # then the limit on repetition gives the exponent itself
         low = 1 - math.log(repetition) / math.log(largest / least) if repetition > 1 else 1.0
-    if entropy is None or _powers(totals, largest, low)[1] <= entropy:
+    if low == 1 or within(low):
         return low
-    high = 1.0
     while high - low > PRECISION:
         middle = (low + high) / 2
-        if _powers(totals, largest, middle)[1] <= entropy:
-            high = middle
-        else:
-            low = middle
+        low, high = (low, middle) if within(middle) else (middle, high)
     return high
 
 
 def source_weights(
     totals: DataFrame, entropy: float | None = None, repetition: float = REPETITION, budget_words: int | None = None
 ) -> DataFrame:
-    """Per row of `totals (source, words)`: its `weight` in the mix and its `passes`."""
+    """Per row of `totals (source, words)`: its `weight` in the mix and its `passes`.
+
+    Raises ValueError if the budget can't be met without repeating more than allowed."""
     totals = staged(totals.select("source", "words"))
     worded = totals.filter("words > 0")
-    least, largest = worded.agg(F.min("words").cast("double"), F.max("words").cast("double")).first()
+    sizes = [f("words").cast("double") for f in (F.min, F.max, F.sum)]
+    least, largest, total = worded.agg(*sizes).first()
     if largest is None:
         return totals.withColumns({"weight": F.lit(0.0), "passes": F.lit(1.0)})
-    exponent = _exponent(worded, least, largest, entropy, repetition)
+    if budget_words is not None and budget_words > repetition * total:
+        raise ValueError(f"{budget_words} words repeat the {total:.0f} there are more than {repetition} times")
+    exponent = _exponent(worded, least, largest, entropy, repetition, budget_words)
     scale, _ = _powers(worded, largest, exponent)
     power = F.pow(F.col("words") / F.lit(largest), F.lit(exponent))
     weight = F.when(F.col("words") > 0, power / scale).otherwise(0.0)
@@ -84,12 +100,13 @@ def source_weights(
     )
 
 
-def mix_sources(docs: DataFrame, **limits) -> DataFrame:
+def mix_sources(docs: DataFrame, size: Callable[[str], Column] = word_count, **limits) -> DataFrame:
     """`docs` with one row for each time a document is read, and columns `mix_pass` (from 1)
-    and `mix_position`. `limits` are those of `source_weights`."""
+    and `mix_position`. `size` measures a text column; `limits` are those of `source_weights`."""
+    docs = docs.drop("mix_pass", "mix_position")
     block = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(BLOCKS)).cast("int")
     blocks = staged(
-        docs.select("source", block.alias("block"), word_count("text").alias("words"))
+        docs.select("source", block.alias("block"), size("text").alias("words"))
         .groupBy("source", "block")
         .agg(F.sum("words").alias("words"))
     )
