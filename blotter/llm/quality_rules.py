@@ -9,7 +9,9 @@ over them of the logarithm of
     (trusted count + PRIOR) / (count expected from the whole corpus + PRIOR).
 
 A bucket that is rare in either has little weight. Corpus counts cover every
-document, and trusted counts every trusted one. Null and empty texts have no words
+document. Trusted counts are learned from up to `TRUSTED_ROWS` trusted documents,
+drawn by a hash of `doc_id`, whose ids are few enough to go to every task, so no text
+is shuffled. Null and empty texts have no words
 and fail the base rules. Rows are judged one by one, so repeated rows get equal
 verdicts.
 """
@@ -21,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.staging import staged
 from blotter.session import table_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -32,6 +35,7 @@ REPEAT_WINDOW = 5
 BUCKETS = 1 << 15
 PRIOR = 10.0
 LEAST_SCORE = -0.1
+TRUSTED_ROWS = 50_000
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -118,12 +122,13 @@ def _buckets(words: Column) -> Column:
     )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
     """One row: an array of `BUCKETS` log ratios between trusted text and the corpus.
 
-    `trusted` holds the `doc_id` of trusted documents."""
-    chosen = trusted.select("doc_id").distinct().withColumn("chosen", F.lit(1))
-    flagged = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    `trusted` holds the `doc_id` of trusted documents; `trusted_rows` of them are learned from."""
+    drawn = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
+    chosen = staged(drawn.withColumn("chosen", F.lit(1)))
+    flagged = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     text = F.filter(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), lambda word: word != "")
     counts = (
         flagged.select("chosen", F.explode(_buckets(text)).alias("bucket"))

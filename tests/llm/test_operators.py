@@ -30,6 +30,7 @@ from blotter.llm import (
     substring_dedup,
     top_k_search,
 )
+from blotter.llm.storage import stored
 
 WORDS = [f"w{n}" for n in range(300)]
 DOCS = "doc_id long, text string, lang string, source string, component_id string, spans string"
@@ -201,6 +202,33 @@ def test_rules_tell_trusted_text_from_other_text(spark, data_root):
     assert kept[1] > 0.95 and kept[0] < 0.1
 
 
+def plain_buckets(text: str | None) -> list[int]:
+    chain = lambda first, second: xxhash.xxh64_intdigest(second.to_bytes(8, "little"), xxhash.xxh64_intdigest(first.to_bytes(8, "little"), 42))
+    signed = lambda n: n - (n >> 63 << 64)
+    hashes = [xxhash.xxh64_intdigest(word, 42) for word in (text or "").encode().split()]
+    return [signed(n) % quality_rules.BUCKETS for n in [*hashes, *map(chain, hashes, hashes[1:])]]
+
+
+def test_scores_equal_a_plain_likelihood_ratio(docs, texts):
+    trusted = {n for n in texts if n % 3 == 0}
+    corpus, good = Counter(), Counter()
+    for n, text in texts.items():
+        corpus.update(plain_buckets(text))
+        good.update(plain_buckets(text) if n in trusted else [])
+    share = good.total() / corpus.total()
+    ratio = lambda b: np.log((good[b] + 10) / (corpus[b] * share + 10))
+    for row in quality_rules.judge_quality(docs, docs.filter("doc_id % 3 = 0")).collect():
+        found = [ratio(b) for b in plain_buckets(texts[row.doc_id])]
+        assert row.score == pytest.approx(np.mean(found) if found else 0)
+        assert row.kept == (not row.base_failed and row.score >= -0.1)
+        assert row.n_symbols == sum((texts[row.doc_id] or "").count(c) for c in "#*$%&|<>")
+
+
+def test_trusted_documents_are_drawn_up_to_a_bound(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    assert max(map(abs, quality_rules.log_ratios(docs, docs, trusted_rows=100).first().ratios)) < 0.5
+
+
 def test_all_trusted_documents_are_counted(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
     ratios = quality_rules.log_ratios(docs, docs).first().ratios  # trusted text is the corpus
@@ -238,15 +266,25 @@ def test_pipeline_repeats_sources_as_the_operator_does(spark):
     assert Counter(r.doc_id for r in mixed) == Counter(r.doc_id for r in source_mixing.mix_sources(docs).collect())
 
 
-def test_pipeline_writes_the_mix_in_reading_order(spark):
-    rows = [(n, f"text {n}", "big" if n % 10 else "small") for n in range(2000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    position = {}
-    for r in source_mixing.mix_sources(docs).orderBy("mix_position").collect():
-        position.setdefault(r.doc_id, []).append(r.mix_position)
-    mixed = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
-    at = [position[n][mixed[:k].count(n)] for k, n in enumerate(mixed)]
-    assert at == sorted(at)
+def test_pipeline_keeps_the_mix_order_to_the_end(spark):
+    rows = [(n, f"text {n}", "big" if n % 10 else "small", 9.0) for n in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_position double")
+    position = Counter((r.doc_id, r.mix_position) for r in source_mixing.mix_sources(docs).collect())
+    mixed = stored(corpus_pipeline.mix_sources(spark, docs, "").repartition(6), "mix-order-test")  # several files
+    tokens = stored(corpus_pipeline.encode(spark, mixed, ""), "token-order-test")
+    assert Counter((r.doc_id, r.mix_position) for r in tokens.collect()) == position
+
+
+def test_mix_keeps_to_its_budget(spark):
+    totals = spark.createDataFrame([("a", 1000), ("b", 100), ("c", 10), ("none", 0)], "source string, words long")
+    for budget, repetition in ((1110, 1.5), (500, 4.0), (3000, 3.0), (50, 2.0)):
+        found = source_mixing.source_weights(totals, repetition=repetition, budget_words=budget).filter("words > 0").collect()
+        assert sum(r.passes * r.words for r in found) == pytest.approx(budget)
+        assert max(r.passes for r in found) <= repetition * 1.0001
+    with pytest.raises(ValueError):
+        source_mixing.source_weights(totals, repetition=1.5, budget_words=11_100)
+    texts = spark.createDataFrame([("one two",), ("\u4e2d\u6587 ok\u4e2d",), (None,), (" ",)], "text string")
+    assert [r[0] for r in texts.select(source_mixing.word_count("text")).collect()] == [2, 4, 0, 0]
 
 
 def test_search_equals_all_products(spark):
@@ -280,6 +318,22 @@ def test_packed_rows_hold_every_token_once(docs, texts):
     assert whole == {n: codec.encode(t) for n, t in texts.items() if t}
 
 
+def test_packing_takes_long_blank_runs_and_ids_of_any_type(spark):
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = {"a1": "x" + " " * 1_000_000 + "y", "b": "\n" * 120_000, "c": "plain text"}
+    rows = packing.pack_documents(spark.createDataFrame([*texts.items()], "doc_id string, text string"), ranks).collect()
+    parts = {(d, o): np.frombuffer(r.ids, "<u2")[s:e] for r in rows for d, o, s, e in zip(r.doc_ids, r.offsets, r.cu_seqlens, r.cu_seqlens[1:])}
+    token = {rank: t for t, rank in ranks.items()}
+    for doc, text in texts.items():
+        ids = np.concatenate([part for (d, _), part in sorted(parts.items()) if d == doc])
+        assert b"".join(map(token.__getitem__, ids.tolist())).decode() == text
+
+
+def test_merges_follow_from_ranks():
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert packing.merge_list(ranks) == bpe.BpeCodec.from_file(bpe.default_vocabulary()).merges
+
+
 def test_best_branch_of_a_reply_tree(spark):
     #   1 - 2 - 4      branch to 4 scores higher; 9 answers a message that is not there;
     #     \ 3 - 5 - 6  7 and 8 answer each other
