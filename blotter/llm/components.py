@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.staging import staged
+from blotter.llm.storage import stored
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Every edge with the least neighbour of its end `a`. The aggregate is staged, so that
+    """Every edge with the least neighbour of its end `a`. The aggregate is stored, so that
     Spark can split the join where one end has very many neighbours."""
-    return edges.join(staged(edges.groupBy("a").agg(F.min("b").alias("least"))), "a")
+    return edges.join(stored(edges.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours"), "a")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node links its larger
     neighbours to its least one, then its smaller neighbours. The links never
     grow in number and become one star per component after a few steps, also
-    where documents form long chains. Each step is staged in the shared folder.
+    where documents form long chains. Each step is stored in the shared folder.
     """
-    edges, before = staged(_tidy(edges)), None
+    edges, before = stored(_tidy(edges), "links"), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
@@ -38,4 +38,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         larger = _with_least(both).filter("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         smaller = _with_least(_tidy(larger.union(edges.groupBy("a").agg(F.min("b").alias("b")))))
-        edges = staged(_tidy(smaller.select("a", F.col("least").alias("b")).union(smaller.select("b", "least"))))
+        edges = stored(_tidy(smaller.select("a", F.col("least").alias("b")).union(smaller.select("b", "least"))), "links")

@@ -220,13 +220,13 @@ def similar_links(docs: DataFrame, crowds: DataFrame, shingle_words: int, percen
             sets = [shingles(text.as_py(), shingle_words) for text in batch["text"].cast(pa.binary())]
             columns = [pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
             columns.append(pa.array([signature(x)[1] for x in sets], pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays([batch["crowd"], batch["id"], *columns], ["crowd", "id", "shingles", "minima"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "shingles", "minima"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    chosen = texts.join(crowds.select("id", F.xxhash64("crowd").alias("crowd")), "id")
-    schema = f"crowd long, id {kind}, shingles array<long>, minima array<long>"
-    sets = members = stored(chosen.mapInArrow(run, schema), "shingle-sets")
+    chosen = texts.join(crowds.select("id"), "id", "left_semi")  # ids alone, so that texts stay in place if they are few
+    sets = chosen.mapInArrow(run, f"id {kind}, shingles array<long>, minima array<long>")
+    sets = members = stored(sets.join(crowds.select("id", F.xxhash64("crowd").alias("crowd")), "id"), "shingle-sets")
     found = []
     while not members.isEmpty():
         links, left = _links_in_crowds(members, percent)
