@@ -36,14 +36,14 @@ from blotter.session import table_path
 BLOCKS = 64
 REPETITION = 1.5
 PRECISION = 1e-12
-# Scripts written without blanks between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Scripts written without blanks between words: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF"
 
 
 def word_count(text: str) -> Column:
     """Words of a text column: runs of anything but spaces, and each character of the
     scripts in `UNSPACED`; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]++")), F.lit(0)).cast("long")
 
 
 def _powers(totals: DataFrame, largest: float, exponent: float) -> tuple[float, float]:
