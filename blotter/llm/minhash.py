@@ -11,7 +11,7 @@ linked, in one or many steps. Equal sets are merged first, so exact copies cost
    about 1 in 10 million, and one of 0.85 with 1 in 10 billion. Bands shared by over
    `CROWDED` sets propose no pairs; all their members are candidates of one another.
 2. Candidates that hang together form a crowd. Each member is written as its difference
-   from the crowd's centre, the shingles that most members have. Differences of near
+   from the crowd's centre: its first member, or in a large crowd what most members have. Differences of near
    copies are short, however long the texts, and decide the similarity exactly.
 3. Members close enough to the member nearest to the centre are linked to it. Others
    can only be linked where differences overlap. How much they must follows from their
@@ -130,12 +130,14 @@ def candidate_crowds(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _from_centres(members: DataFrame) -> DataFrame:
-    """`members (crowd, id, minima, shingles)` with `size`, and with `shingles` replaced by `changes`,
-    the difference from the crowd's centre: the shingles that most of about `CENTRE_MEMBERS` members have."""
-    counts = stored(members.groupBy("crowd").agg(F.ceil(F.count("*") / CENTRE_MEMBERS).alias("parts")), "crowd-sizes")
-    some = members.join(counts, "crowd").filter(F.pmod(F.xxhash64("id"), "parts") == 0)
+    """`members (crowd, n, first, id, minima, shingles)` with `size`, and with `shingles` replaced by
+    `changes`, the difference from the crowd's centre. That is the first member in crowds of up to
+    `CROWDED`, else the shingles that most of about `CENTRE_MEMBERS` members have."""
+    small = members.filter(F.col("first") & (F.col("n") <= CROWDED)).select("crowd", F.col("shingles").alias("centre"))
+    parts = F.ceil(F.col("n") / CENTRE_MEMBERS)
+    some = members.filter((F.col("n") > CROWDED) & (F.pmod(F.xxhash64("id"), parts) == 0))
     asked = some.groupBy("crowd").agg(F.count("*").alias("asked"))
-    centres = (
+    large = (
         some.select("crowd", F.explode("shingles").alias("shingle"))
         .groupBy("crowd", "shingle")
         .count()
@@ -146,13 +148,13 @@ def _from_centres(members: DataFrame) -> DataFrame:
     )
     centre = F.coalesce("centre", F.array().cast("array<long>"))
     changes = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
-    return members.join(stored(centres, "centres"), "crowd", "left").select(
+    return members.join(stored(small.union(large), "centres"), "crowd", "left").select(
         "crowd", "id", "minima", F.size("shingles").cast("long").alias("size"), changes.alias("changes")
     )
 
 
 def _links_in_crowds(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links `(a, b)` within each crowd, and `(crowd, id)` of the crowds that are left to search.
+    """Links `(a, b)` within each crowd, and `(crowd, n, id)` of the crowds that are left to search.
 
     With differences X and Y from the centre, two sets are similar if
     (100 + percent) * |X ^ Y| <= (100 - percent) * (sum of both sets' sizes), that is, if
@@ -208,7 +210,7 @@ def _links_in_crowds(members: DataFrame, percent: int) -> tuple[DataFrame, DataF
         .join(of("b"), ["crowd", "b"])
         .filter((_differing("of_a.minima", "of_b.minima") <= most_differing(percent)) & similar("of_a.", "of_b."))
     )
-    left = prefixes.filter(F.col("n") > CROWDED).select(F.xxhash64("crowd", "element").alias("crowd"), "id")
+    left = prefixes.filter(F.col("n") > CROWDED).select(F.xxhash64("crowd", "element").alias("crowd"), "n", "id")
     return links.union(confirmed.select("a", "b")), stored(left.distinct(), "crowds-left")
 
 
@@ -226,12 +228,14 @@ def similar_links(docs: DataFrame, crowds: DataFrame, shingle_words: int, percen
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     chosen = texts.join(crowds.select("id"), "id", "left_semi")  # ids alone, so that texts stay in place if they are few
     sets = chosen.mapInArrow(run, f"id {kind}, shingles array<long>, minima array<long>")
-    sets = members = stored(sets.join(crowds.select("id", F.xxhash64("crowd").alias("crowd")), "id"), "shingle-sets")
+    sizes = crowds.groupBy("crowd").agg(F.count("*").alias("n"))
+    places = crowds.join(sizes, "crowd").select("id", F.xxhash64("crowd").alias("crowd"), "n", (F.col("id") == F.col("crowd")).alias("first"))
+    sets = members = stored(sets.join(places, "id"), "shingle-sets")
     found = []
     while not members.isEmpty():
         links, left = _links_in_crowds(members, percent)
         found.append(stored(links, "links"))
-        members = sets.drop("crowd").join(left, "id")
+        members = sets.drop("crowd", "n").join(left, "id")
     return reduce(DataFrame.union, found) if found else docs.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
 
 
