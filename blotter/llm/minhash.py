@@ -129,6 +129,11 @@ def candidate_crowds(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(edges).withColumnRenamed("component", "crowd")
 
 
+def _difference(a: str | Column, b: str | Column) -> Column:
+    """What only one of two sets holds."""
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
 def _from_centres(members: DataFrame) -> DataFrame:
     """`members (crowd, n, first, id, minima, shingles)` with `size`, and with `shingles` replaced by
     `changes`, the difference from the crowd's centre. That is the first member in crowds of up to
@@ -136,18 +141,21 @@ def _from_centres(members: DataFrame) -> DataFrame:
     small = members.filter(F.col("first") & (F.col("n") <= CROWDED)).select("crowd", F.col("shingles").alias("centre"))
     parts = F.ceil(F.col("n") / CENTRE_MEMBERS)
     some = members.filter((F.col("n") > CROWDED) & (F.pmod(F.xxhash64("id"), parts) == 0))
-    asked = some.groupBy("crowd").agg(F.count("*").alias("asked"))
-    large = (
-        some.select("crowd", F.explode("shingles").alias("shingle"))
+    bases = stored(some.groupBy("crowd").agg(F.count("*").alias("asked"), F.min_by("shingles", "id").alias("base")), "bases")
+    # Members vote on where to depart from one of them, which takes far fewer rows than all their shingles.
+    departures = (
+        some.join(bases, "crowd")
+        .select("crowd", "asked", F.explode(_difference("shingles", "base")).alias("shingle"))
         .groupBy("crowd", "shingle")
-        .count()
-        .join(asked, "crowd")
-        .filter("2 * count > asked")
+        .agg(F.count("*").alias("votes"), F.first("asked").alias("asked"))
+        .filter("2 * votes > asked")
         .groupBy("crowd")
-        .agg(F.collect_list("shingle").alias("centre"))
+        .agg(F.collect_list("shingle").alias("departures"))
     )
+    centre = F.coalesce(_difference("base", "departures"), "base")
+    large = bases.join(departures, "crowd", "left").select("crowd", centre.alias("centre"))
     centre = F.coalesce("centre", F.array().cast("array<long>"))
-    changes = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
+    changes = _difference("shingles", centre)
     return members.join(stored(small.union(large), "centres"), "crowd", "left").select(
         "crowd", "id", "minima", F.size("shingles").cast("long").alias("size"), changes.alias("changes")
     )
