@@ -48,6 +48,7 @@ BANDS = 32
 CROWDED = 50
 CENTRE_MEMBERS = 64
 SHINGLES_AT_ONCE = 1 << 11
+LINKS_A_TASK = 1_000_000
 SPREAD = np.random.default_rng(42).integers(0, 1 << 64, (2, MINIMA, 1), np.uint64) | np.uint64(1)
 
 
@@ -126,7 +127,7 @@ def candidate_crowds(sets: DataFrame, percent: int) -> DataFrame:
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & similar)
     crowded = keyed.filter(F.col("n") > CROWDED).select("id", "first")
     edges = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).union(crowded)
-    return connected_components(edges).withColumnRenamed("component", "crowd")
+    return connected_components(edges, LINKS_A_TASK).withColumnRenamed("component", "crowd")
 
 
 def _difference(a: str | Column, b: str | Column) -> Column:
@@ -257,7 +258,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     classes = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("content").agg(first).select("content", "first.*")
     classes = stored(classes, "distinct-sets")
     crowds = stored(candidate_crowds(classes, percent), "crowds")
-    groups = connected_components(similar_links(docs, crowds, shingle_words, percent))
+    groups = connected_components(similar_links(docs, crowds, shingle_words, percent), LINKS_A_TASK)
     groups = classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return prints.join(stored(groups, "groups"), "content", "left").select(
