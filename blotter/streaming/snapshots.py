@@ -65,6 +65,11 @@ class Snapshot:
         mine = state.where(F.col("topic") == self.topic).select("label", "n").orderBy(*self.order())
         return mine.limit(self.k) if self.k else mine
 
+    def cut(self, state: DataFrame) -> DataFrame:
+        """The rows of `state` that this snapshot shows, in one partition."""
+        mine = state.where(F.col("topic") == self.topic)
+        return mine.orderBy(*self.order()).limit(self.k) if self.k else mine.repartition(1)
+
 
 @dataclass
 class SnapshotSink:
@@ -79,8 +84,18 @@ class SnapshotSink:
     def snapshot_path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def _needed(self, state: DataFrame) -> DataFrame:
+        """What the files are made from. A sink of one snapshot needs only the rows it shows, so
+        that each of its writes takes one task and not one for each partition of the state."""
+        if len(self.snapshots) != 1 or self.keep_state:
+            return state
+        only = self.snapshots[0]
+        if self.share_topic and (only.k or only.topic != self.share_topic):
+            return state
+        return only.cut(state)
+
     def __call__(self, state: DataFrame, batch_id: int) -> None:
-        state = state.persist()
+        state = self._needed(state).persist()
         try:
             if not state.isEmpty():
                 self._write(state, batch_id)

@@ -235,3 +235,17 @@ def test_snapshots_keep_labels_with_line_breaks(spark, scratch):
     state = spark.createDataFrame([("t", label, n + 1) for n, label in enumerate(labels)], "topic string, label string, n long")
     SnapshotSink(scratch, [Snapshot("typeRT", "t", ("TYPE", "TOTAL NUM"))])(state, 0)
     assert sorted(snapshot(spark, scratch, "typeRT"), key=lambda r: r[1]) == [(label, n + 1) for n, label in enumerate(labels)]
+
+
+@pytest.mark.parametrize("name", ["domesticRT", "typeRT"])
+def test_a_single_snapshot_is_written_from_one_partition(spark, scratch, name):
+    snap = jobs.snapshots_for(jobs.TopicNames())[name]
+    labels = [("true", 3), ("false", 5)]
+    state = spark.createDataFrame([(snap.topic, label, n) for label, n in labels], "topic string, label string, n long").repartition(8)
+    read = []
+    write = SnapshotSink._write
+    sink = SnapshotSink(scratch, [snap], share_topic=snap.topic if name == "domesticRT" else None)
+    sink._write = lambda rows, batch_id: (read.append(rows.rdd.getNumPartitions()), write(sink, rows, batch_id))
+    sink(state, 0)
+    assert read == [1]
+    assert sorted(snapshot(spark, scratch, name)) == sorted(labels)
