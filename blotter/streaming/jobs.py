@@ -15,6 +15,9 @@ For large state, use the RocksDB state store (`blotter.session.STREAMING_STATE_C
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +62,8 @@ DOMESTIC_TYPE_TRIGGER = {"processingTime": "4 seconds"}
 YEAR_BLOCK_TRIGGER = {"processingTime": "7 seconds"}
 # Process everything available now, then stop: for checks and catch-up runs.
 AVAILABLE_NOW = {"availableNow": True}
+# Partitions of the state where every file is a micro-batch of its own.
+SMALL_BATCH_PARTITIONS = 4
 
 
 def snapshots_for(topics: TopicNames) -> dict[str, Snapshot]:
@@ -290,14 +295,28 @@ def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
     return history.select("snapshot", "batch_id", "rank", "label", "n")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep their state in few partitions. Every micro-batch runs a task
+    and writes a file for each of them, however little it reads."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), SMALL_BATCH_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def snapshot_sequence(
     spark: SparkSession, log_dir: str, out_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Run both topic jobs over a message log folder, `files_per_batch` new files
     per micro-batch, and return the snapshot each micro-batch left behind."""
     messages = stream_message_log(spark, log_dir, max_files_per_trigger=files_per_batch)
-    queries = domestic_type_job(messages, out_dir, trigger=AVAILABLE_NOW, keep_history=True)
-    queries += year_block_job(messages, out_dir, trigger=AVAILABLE_NOW, keep_history=True)
+    with small_batches(spark):
+        queries = domestic_type_job(messages, out_dir, trigger=AVAILABLE_NOW, keep_history=True)
+        queries += year_block_job(messages, out_dir, trigger=AVAILABLE_NOW, keep_history=True)
     await_all(queries)
     return read_history(spark, out_dir)
 
@@ -306,7 +325,9 @@ def share_sequence(spark: SparkSession, log_dir: str, out_dir: str, files_per_ba
     """(batch_id, n_true, n_false, pct): count the flag topic of a message log folder,
     `files_per_batch` new files per micro-batch, and return what each micro-batch reported."""
     messages = stream_message_log(spark, log_dir, max_files_per_trigger=files_per_batch)
-    await_all([start_topic(messages, out_dir, "domesticRT", report_share=True, keep_history=True)])
+    with small_batches(spark):
+        query = start_topic(messages, out_dir, "domesticRT", report_share=True, keep_history=True)
+    await_all([query])
     read = spark.read.schema(SHARE_SCHEMA).parquet
     shares = read_if_present(spark, f"{out_dir}/domestic_share", read, SHARE_SCHEMA)
     return shares.select(*SHARE_SCHEMA.names)

@@ -193,6 +193,9 @@ def test_share_of_every_micro_batch_is_kept(spark, scratch, log_dir):
     counted = [(r.batch_id, r.n_true + r.n_false) for r in shares.collect()]
     assert [batch for batch, _ in counted] == [0, 1] and counted[1][1] == 9
     assert shares.collect()[1].pct == 44.44
+    # However many partitions the session uses, a batch of one file has few tasks and state files.
+    assert len(glob.glob(os.path.join(scratch, "out/_checkpoints/domesticRT/state/0/[0-9]*"))) == jobs.SMALL_BATCH_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_totals_go_on_over_an_appended_export(spark, scratch, log_dir):
