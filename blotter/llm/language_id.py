@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from blotter.operators.staging import staged
 from blotter.session import table_path
@@ -141,20 +142,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of `docs` whose text has a letter, however short. A null `lang` becomes the
-    predicted language, or stays null if there was nothing to learn from."""
+    """The rows of `docs` whose text has a letter, however short, with the language that each text
+    is written in as `text_lang`. A null `lang` becomes that language too. If there was nothing
+    to learn from, both are `lang` as it was."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("text_lang")
 
     def run(batches):
         for batch in batches:
             batch = batch.filter(pa.array([has_letter(t) for t in batch["text"].to_pylist()], pa.bool_()))
-            missing = batch["lang"].is_null()
-            names, _ = shared.value.predict(batch["text"].filter(missing).to_pylist())
+            names, _ = shared.value.predict(batch["text"].to_pylist())
             found = pa.array([None if name == UNDETERMINED else name for name in names], batch["lang"].type)
             at = batch.schema.get_field_index("lang")
-            yield batch.set_column(at, batch.schema.field(at), pc.replace_with_mask(batch["lang"], missing, found))
+            known = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch["lang"], found))
+            yield known.append_column("text_lang", pc.coalesce(found, batch["lang"]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("text_lang", docs.schema["lang"].dataType)]))
 
 
 def held_out(parts: int, part: int) -> Column:

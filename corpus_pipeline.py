@@ -1,13 +1,15 @@
 """From raw documents to token ids: the training-data pipeline.
 
 Every stage reads what the one before it kept, as Parquet, and all but the last
-return the columns of `documents` (the mix adds `mix_position`, and the last stage keeps it):
+return the columns of `documents` (the first adds `text_lang` and the mix `mix_position`, and
+the last stage keeps both):
 
-1. documents without a letter go, and missing languages are filled in;
+1. documents without a letter go, the language of each text is identified as `text_lang`,
+   and missing languages are filled in;
 2. of near copies, the document with the smallest id stays;
 3. passages of 50 words and more that an earlier document holds are cut out;
-4. sources are mixed to their target weights: documents of small sources appear
-   more than once, and `mix_position` is the order in which the mix is to be read;
+4. sources are mixed to their target weights, each language of a source as a source of its
+   own: documents of small sources and of rare languages appear more than once, and `mix_position` is the order in which the mix is to be read;
 5. texts become token ids, checked by decoding them again. Read them by `mix_position`.
 
     spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR
@@ -43,12 +45,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # A block's documents share a position; the hash spreads them evenly over the files.
     columns = [c for c in docs.columns if c != "mix_position"]
-    return source_mixing.mix_sources(docs).orderBy("mix_position", F.xxhash64("doc_id")).select(*columns, "mix_position")
+    if "text_lang" in columns:
+        docs = docs.withColumns({"own_source": F.col("source"), "source": F.struct("source", "text_lang")})
+    mixed = source_mixing.mix_sources(docs).orderBy("mix_position", F.xxhash64("doc_id"))
+    if "text_lang" in columns:
+        mixed = mixed.withColumn("source", F.col("own_source"))
+    return mixed.select(*columns, "mix_position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     codec = bpe.BpeCodec.from_file(bpe.default_vocabulary())
-    return bpe.round_trip_digests(docs, codec, keep_ids=True, carry=("mix_position",))
+    carry = tuple(c for c in ("text_lang", "mix_position") if c in docs.columns)
+    return bpe.round_trip_digests(docs, codec, keep_ids=True, carry=carry)
 
 
 STAGES = [

@@ -166,6 +166,19 @@ def test_short_texts_and_missing_languages_stay(spark):
     assert {r.doc_id: r.lang for r in left} == dict.fromkeys(kept)
 
 
+def test_identified_languages_weigh_in_the_mix(spark):
+    rows = [(n, f"{'der Hund' if n % 20 == 0 else 'the dog'} {n} " * 9, "de" if n % 20 == 0 else "en", "web") for n in range(2000)]
+    docs = spark.createDataFrame([*rows, (2001, "der Hund " * 30, "en", "web")], "doc_id long, text string, lang string, source string")
+    known = stored(corpus_pipeline.determine_language(spark, docs, ""), "language-test")
+    found = {r.doc_id: (r.lang, r.text_lang) for r in known.collect()}
+    assert found[0] == ("de", "de") and found[1] == ("en", "en") and found[2001] == ("en", "de")
+    mixed = stored(corpus_pipeline.mix_sources(spark, known, ""), "language-mix-test")
+    reads = {r.text_lang: r["count"] for r in mixed.groupBy("text_lang").count().collect()}
+    assert reads["en"] == 1900 and reads["de"] == pytest.approx(151, abs=8)
+    assert {r.source for r in mixed.collect()} == {"web"}
+    assert "text_lang" in corpus_pipeline.encode(spark, mixed, "").columns
+
+
 def test_a_rare_language_stays_in_a_full_sample(spark):
     rows = [(n, f"text {n}", f"common{n % 39}") for n in range(3900)] + [(n, f"rare {n}", "rare") for n in range(3900, 3903)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
