@@ -2,19 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from blotter.operators.staging import stored
 
-from blotter.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet in the shared folder and read it from there.
-
-    For intermediate tables that grow with the input and are read more than
-    once: columnar and compressed, they take far less room than a checkpoint,
-    and a lost executor does not send the job back to the input. The folder
-    can go once the result that was made from it has been written.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -44,6 +44,16 @@ def test_near_repeats_equal_all_pairs(spark, corner):
         assert sum(d <= 199 for d in distances) <= found[row[:2]] <= sum(d <= 201 for d in distances)
 
 
+def test_a_spot_is_sent_to_few_cells(spark, monkeypatch):
+    sent = []
+    reached = places._reached
+    monkeypatch.setattr(places, "_reached", lambda spots, *grid: sent.append((spots.count(), reached(spots, *grid).count())) or reached(spots, *grid))
+    rng = random.Random(6)
+    rows = [(f"i{n}", "THEFT", START, Decimal(rng.randrange(41_000, 42_000)) / 1000, Decimal(rng.randrange(-88_000, -87_000)) / 1000) for n in range(1000)]
+    places.near_repeats(spark.createDataFrame(rows, INCIDENTS)).collect()
+    assert sent[0][0] > 900 and sent[0][1] < 8 * sent[0][0]  # 16 times with cells of twice the distance
+
+
 def test_hot_spots_equal_the_formula(spark):
     rng = random.Random(2)
     rows = [(Decimal(rng.randrange(-600, 600)) / 10_000, Decimal(rng.randrange(900)) / 10_000, rng.random() < 0.7) for _ in range(300)]
